@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import commands, links, quality, requests, status
+from shelfwise.operators import commands, imports, links, quality, requests, status
 from shelfwise.sources.tables import Tables, write_table
 
 
@@ -130,3 +130,38 @@ def run_catalog_requests(spark: SparkSession, tables_dir: str, out_dir: str) ->
         "status_outbox": write_table(plans.outbox, out_dir, "status_outbox"),
     }
     return out
+
+
+def profile_sku_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return imports.profile_sku_files(_cmds(Tables(spark, tables_dir)))
+
+
+def read_sku_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return imports.read_sku_rows(_cmds(Tables(spark, tables_dir))).drop("kind")
+
+
+def preview_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return imports.preview_import(_cmds(t), t.skus)
+
+
+def import_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return imports.import_skus(_cmds(t), t.skus).applied
+
+
+def import_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return imports.import_skus(_cmds(t), t.skus).report
+
+
+def run_imports(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Apply every confirmed upload and write the new ``skus`` and the per-upload report."""
+    t = Tables(spark, tables_dir)
+    run = imports.import_skus(_cmds(t), t.skus)
+    return {
+        "skus": write_table(run.skus, out_dir, "skus"),
+        "import_run_report": write_table(run.report, out_dir, "import_run_report"),
+        "import_preview_counts": write_table(imports.preview_counts(imports.preview_import(_cmds(t), t.skus)),
+                                             out_dir, "import_preview_counts"),
+    }
