@@ -238,11 +238,17 @@ def cancelled_recorded_orders(ledger: DataFrame, orders: DataFrame) -> DataFrame
             .select("tenant_id", "order_id", "item_id", "quantity", "latest_seq"))
 
 
-def approx_distinct_orders(orders: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct paid orders per tenant and landing day (UTC)."""
+def approx_distinct_orders(orders: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct paid orders per tenant and landing day (UTC), from an HLL sketch.
+
+    The DataSketches HLL sketch keeps small groups in its sparse mode
+    (near-exact counts) and large ones in ``2^lg_config_k`` registers
+    (relative error about ``1.04 / 2^(lg_config_k / 2)``, 0.4% at 16).
+    Sketches are merged map-side, so no group's ids meet in one task.
+    """
     return (orders.where(F.col("status") == "paid")
             .groupBy("tenant_id", F.to_date("landed_at").alias("day"))
-            .agg(F.approx_count_distinct("id", relative_sd).cast("double").alias("orders_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k)).cast("double").alias("orders_estimate")))
 
 
 def top_selling_items(ledger: DataFrame, k: int = 10) -> DataFrame:
