@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.llm import packing, quality, tokenfiles
+from shelfwise.llm import mixing, packing, quality, tokenfiles
 from shelfwise.session import checkpoint_root
 
 
@@ -31,3 +32,10 @@ def written_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     tokenizer = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     found = tokenfiles.token_files(read(spark, tables_dir), tokenizer, checkpoint_root(spark))
     return tokenfiles.with_checksum(found)
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the mix takes from each document, with its source's size and target."""
+    mixed = mixing.mix_sources(read(spark, tables_dir).select("doc_id", "text", "source"))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken)
