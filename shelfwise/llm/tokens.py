@@ -13,6 +13,15 @@ _SPLIT = re.compile(r" (?=\S)")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _UNSAFE = re.compile(r"\s ")
 
+# Chunks of words, each with marks behind it, one on a line. A token never holds both letters and marks.
+_MARKS = ".,!?;:\n"
+_SIMPLE = re.compile(r" ?[^\W\d_]+[.,!?;:]*(?:\n[^\W\d_]+[.,!?;:]*)*")
+_PARTS = re.compile(r" ?[^\W\d_]+|[.,!?;:]+|\n")
+
+# Byte-level vocabularies name each byte by a character: itself if it prints, else the next from U+0100 on.
+_UNNAMED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_NAMES = {b: 256 + k for k, b in enumerate(_UNNAMED)}
+
 # Characters of a text that are cut into chunks at a time.
 SEGMENT = 1 << 20
 
@@ -29,11 +38,50 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.max_cached = max_cached
         self.cached: dict[str, bytes] = {}
+        self.lowers = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
+        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
+
+    def _word(self, word: str) -> bytes | None:
+        """The ids of Latin letters after at most one space, straight from the vocabulary; None for other text."""
+        letters = word.removeprefix(" ")
+        if self.lowers:
+            letters = letters.lower()
+        if not letters.isalpha() or max(letters) >= "\u0250":
+            return None
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTE_NAMES)
+        named = self.space + letters if word[0] == " " else letters
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(named)]).tobytes()
+
+    def _simple(self, chunk: str) -> bytes | None:
+        """The ids of words with marks behind them, put together from those of the words and marks."""
+        if not _SIMPLE.fullmatch(chunk):
+            return None
+        out = []
+        for part in _PARTS.findall(chunk):
+            ids = self.cached.get(part)
+            if ids is None:
+                ids = self._ids([part])[0] if part[0] in _MARKS else self._word(part)
+                if ids is None:
+                    return None
+                self.cached[part] = ids
+            out.append(ids)
+        return b"".join(out)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in encoded]
 
+    def _learn(self, chunks: list[str]) -> None:
+        rest = []
+        for chunk in chunks:
+            ids = self._simple(chunk)
+            if ids is None:
+                rest.append(chunk)
+            else:
+                self.cached[chunk] = ids
+        self.cached.update(zip(rest, self._ids(rest), strict=True))
+
     def _chunks(self, text: str) -> list[str]:
         if not _UNSAFE.search(text):
             first, *rest = text.split(" ")
@@ -70,7 +118,7 @@ class Encoder:
                 if len(self.cached) > self.max_cached:
                     self.cached.clear()
                     new = list(set(chunks))
-                self.cached.update(zip(new, self._ids(new), strict=True))
+                self._learn(new)
             out.append(b"".join(map(self.cached.__getitem__, chunks)))
         return b"".join(out)
 
