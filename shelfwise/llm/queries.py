@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import mixing, packing, quality, tokenfiles
+from shelfwise.llm import lines, mixing, neardup, packing, quality, tokenfiles
 from shelfwise.session import checkpoint_root
 
 
@@ -21,6 +21,16 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rated.drop("text")
 
 
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents without the line runs that came earlier, and how many lines each lost."""
+    return lines.drop_repeated_runs(read(spark, tables_dir).select("doc_id", "text"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates of each document, by pairs of words."""
+    return neardup.near_duplicates(read(spark, tables_dir), size=2)
+
+
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each tokenized document lies in sequences of 2048 ids."""
     tokenizer = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
