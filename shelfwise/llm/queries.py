@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import lines, mixing, neardup, packing, quality, tokenfiles
+from shelfwise.llm import lines, mixing, neardup, packing, quality, secrets, surrogates, tokenfiles, topk
 from shelfwise.session import checkpoint_root
 
 
@@ -49,3 +49,23 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = mixing.mix_sources(read(spark, tables_dir).select("doc_id", "text", "source"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 vectors of greatest inner product to every hundredth vector."""
+    return topk.top_products(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where secrets stand in each document, encoded ones included."""
+    return secrets.summarize(secrets.find_secrets(read(spark, tables_dir)))
+
+
+def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents with surrogates for personal data.
+
+    The key comes from the session setting spark.shelfwise.surrogateKey. Without one each run draws its own, and
+    surrogates then agree within the run only.
+    """
+    key = spark.conf.get("spark.shelfwise.surrogateKey", None) or os.urandom(32).hex()
+    return surrogates.replace_personal_data(read(spark, tables_dir), key.encode())
