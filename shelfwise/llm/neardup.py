@@ -28,7 +28,7 @@ BATCH = 32
 MISS = 1e-7
 
 # Documents of a band that are compared with each other in full at a time.
-BLOCK = 256
+BLOCK = 1024
 
 
 def shingle_set(text: Column, size: int) -> Column:
@@ -136,16 +136,23 @@ def verify(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, perce
     return both.where(100 * common >= percent * union).select("a", "b")
 
 
-def compare_block(
-    ids: np.ndarray, groups: np.ndarray, signed: np.ndarray, sets: list[np.ndarray], percent: int
-) -> list[tuple[int, int]]:
-    """Links between documents of different groups, no more than it takes to join the groups that are linked."""
-    a, b = np.nonzero(np.triu(groups[:, None] != groups[None, :], 1))
-    equal = np.zeros(len(a), dtype=np.int64)
+def _likely(groups: np.ndarray, signed: np.ndarray, start: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of different groups whose first document is one of 256, less those that pruning rules out."""
+    a, b = np.nonzero(np.triu(groups[start : start + 256, None] != groups[None, :], start + 1))
+    a, equal = a + start, np.zeros(len(a), dtype=np.int64)
     for k, bound in enumerate(least_matches(percent / 100)):
         own = slice(k * BATCH, (k + 1) * BATCH)
         equal += (signed[a, own] == signed[b, own]).sum(axis=1)
         a, b, equal = (x[equal >= bound] for x in (a, b, equal))
+    return a, b
+
+
+def compare_block(
+    ids: np.ndarray, groups: np.ndarray, signed: np.ndarray, sets: list[np.ndarray], percent: int
+) -> list[tuple[int, int]]:
+    """Links between documents of different groups, no more than it takes to join the groups that are linked."""
+    near = [_likely(groups, signed, start, percent) for start in range(0, len(ids), 256)]
+    a, b = (np.concatenate(x) for x in zip(*near, strict=True))
     if not len(a):
         return []
     sizes = np.array([len(x) for x in sets])
@@ -241,7 +248,7 @@ def link_groups(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> D
         "id", "component", "signature", "shingles",
     )
     block = ["band", "low", "high"]
-    more = compare_blocks(members.repartition(*block).sortWithinPartitions(*block), percent)
+    more = compare_blocks(members.repartition(*block).sortWithinPartitions(*block), percent).checkpoint()
     return connected_components(links.union(more))
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import lines, mixing, neardup, packing, quality, secrets, surrogates, tokenfiles, topk
+from shelfwise.llm import lines, mixing, neardup, packing, quality, repeats, secrets, surrogates, tokenfiles, topk
 from shelfwise.session import checkpoint_root
 
 
@@ -26,6 +26,16 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.drop_repeated_runs(read(spark, tables_dir).select("doc_id", "text"))
 
 
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that occur elsewhere, and a digest of the rest."""
+    left = repeats.remove_repeats(read(spark, tables_dir))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return left.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates of each document, by pairs of words."""
     return neardup.near_duplicates(read(spark, tables_dir), size=2)
