@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,34 +12,32 @@ from shelfwise.functions.text import INTEGER_PATTERN
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
-def parsed(body: Column | str) -> Column:
-    """The body as a VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
-
-
-def is_object(variant: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+def body_fields(body: Column | str, names: Iterable[str]) -> Column:
+    """Struct with each named field as a VARIANT; of a repeated field the last value counts."""
+    return F.from_json(body, ", ".join(f"{name} variant" for name in names))
 
 
-def field_type(variant: Column, name: str) -> Column:
-    """JSON type of a top-level field: STRING, BIGINT, DECIMAL(..), OBJECT<..>, VOID (null), or NULL if absent."""
-    return F.schema_of_variant(F.variant_get(variant, f"$.{name}", "variant"))
+def is_object(body: Column | str) -> Column:
+    """The text is one JSON object with nothing behind it."""
+    body = F.col(body) if isinstance(body, str) else body
+    # Inside another object, a body that ends early or late hides the field that follows it.
+    framed = F.from_json(F.concat(F.lit('{"v":'), body, F.lit(',"end":1}')), "v string, end int")
+    return F.coalesce((framed["end"] == 1) & F.json_object_keys(body).isNotNull(), F.lit(False))
 
 
-def is_present(variant: Column, name: str) -> Column:
+def is_present(value: Column) -> Column:
     """The field exists and is not JSON null."""
-    t = field_type(variant, name)
-    return t.isNotNull() & (t != "VOID")
+    return F.coalesce(F.schema_of_variant(value) != "VOID", F.lit(False))
 
 
-def text_field(variant: Column, name: str) -> Column:
+def text_field(value: Column) -> Column:
     """Field value when it is a JSON string, else NULL."""
-    return F.when(field_type(variant, name) == "STRING", F.try_variant_get(variant, f"$.{name}", "string"))
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def integer_field(variant: Column, name: str) -> Column:
+def integer_field(value: Column) -> Column:
     """A JSON integer, or text holding an optionally signed ASCII integer; else NULL."""
-    t = field_type(variant, name)
-    as_text = F.try_variant_get(variant, f"$.{name}", "string")
-    return (F.when(t.isin(*_INTEGER_TYPES), F.try_variant_get(variant, f"$.{name}", "bigint"))
-            .when((t == "STRING") & as_text.rlike(INTEGER_PATTERN), as_text.try_cast("bigint")))
+    kind = F.schema_of_variant(value)
+    as_text = F.try_variant_get(value, "$", "string")
+    return (F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(value, "$", "bigint"))
+            .when((kind == "STRING") & as_text.rlike(INTEGER_PATTERN), as_text.try_cast("bigint")))

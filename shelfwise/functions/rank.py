@@ -73,3 +73,18 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
                     .otherwise(F.col(c)))
         out.append(expr.cast(target.schema[c].dataType).alias(c))
     return joined.select(*out)
+
+
+TENANT_PARTS = 64
+
+
+def of_tenants(rows: DataFrame, others: DataFrame, spread_by: str, how: str) -> DataFrame:
+    """Rows whose tenant has a row in `others` (left_semi) or has none (left_anti).
+
+    The distinct tenants are few and repeated for each part, so that a large tenant's rows, dealt to the parts by
+    `spread_by`, do not meet in one task.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(TENANT_PARTS - 1)))
+    tenants = others.select("tenant_id").distinct().withColumn("_part", parts)
+    own = F.pmod(F.xxhash64(spread_by), F.lit(TENANT_PARTS)).cast("int")
+    return rows.withColumn("_part", own).join(tenants, ["tenant_id", "_part"], how).drop("_part")

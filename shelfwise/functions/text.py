@@ -26,7 +26,7 @@ STATUS_LABELS = {
     "not_yet_active": "ainda não ativo",
 }
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^([+-]?)([0-9]*)\.?([0-9]*)$"
 ISO_DATETIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
@@ -82,6 +82,11 @@ def iso_timestamp(c: Column | str) -> Column:
     return F.when(t.rlike(ISO_DATETIME_PATTERN), parsed)
 
 
+def utc_date(c: Column | str) -> Column:
+    """The UTC day of an instant, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(col_(c), F.current_timezone()))
+
+
 def status_label(c: Column | str) -> Column:
     """Seller-facing label of a marketplace status; unknown values and NULL pass through."""
     pairs = []

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.rank import last_per
+from shelfwise.functions.rank import last_per, of_tenants
 from shelfwise.functions.sqltext import status_label_sql, strip_sql, truncated_sql, ts_sql
 from shelfwise.functions.text import status_label, strip, truncated_number
 from shelfwise.plans.clock import DEFAULT_RUN_TIME
@@ -125,7 +125,7 @@ def refreshed_tenants(envelopes: DataFrame) -> DataFrame:
 def sync_listings(listings: DataFrame, envelopes: DataFrame, now: dt.datetime) -> ListingRefresh:
     """Replace each fetched tenant's cached listings with its normalized current documents."""
     fresh = normalize_listings(envelopes, now)
-    kept = listings.join(refreshed_tenants(envelopes), "tenant_id", "left_anti").select(*LISTING_COLUMNS)
+    kept = of_tenants(listings, envelopes, "item_id", "left_anti").select(*LISTING_COLUMNS)
     new_cache = kept.unionByName(fresh.select(*LISTING_COLUMNS))
     report = (refreshed_tenants(envelopes)
               .join(fresh.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("total")), "tenant_id", "left")
@@ -137,8 +137,7 @@ def sync_listings(listings: DataFrame, envelopes: DataFrame, now: dt.datetime) -
 def listing_cache_diff(listings: DataFrame, envelopes: DataFrame, now: dt.datetime) -> DataFrame:
     """New, gone, changed and unchanged listings a refresh would produce, per refreshed tenant."""
     fresh = normalize_listings(envelopes, now)
-    tenants = refreshed_tenants(envelopes)
-    cached = listings.join(tenants, "tenant_id", "left_semi")
+    cached = of_tenants(listings, envelopes, "item_id", "left_semi")
     c = cached.select("tenant_id", "item_id", F.lit(True).alias("_c"),
                       *[F.col(f).alias(f"c_{f}") for f in DIFF_FIELDS])
     f = fresh.select("tenant_id", "item_id", F.lit(True).alias("_f"),
@@ -189,7 +188,7 @@ def sync_fulfillment_stock(fulfillment: DataFrame, listings: DataFrame, envelope
                    F.when(F.col("_exists").isNotNull(), nowc).alias("updated_at"),
                    F.col("_exists"))
     kept = fulfillment.join(processed.select("tenant_id", "item_id"), ["tenant_id", "item_id"], "left_anti")
-    cols = ["item_id", "tenant_id", "seller_sku", "quantity", "logistic_type", "synced_at", "created_at",
+    cols = ["tenant_id", "item_id", "seller_sku", "quantity", "logistic_type", "synced_at", "created_at",
             "updated_at"]
     old = fulfillment.select("tenant_id", "item_id", F.col("created_at").alias("_old_created"))
     changed = (upd.join(old, ["tenant_id", "item_id"], "left")
@@ -213,11 +212,11 @@ p AS (
     FROM listings c JOIN win ON win.tenant_id = c.tenant_id AND win.item_id = c.item_id
     WHERE win.body.shipping.logistic_type = 'fulfillment'
 )
-SELECT f.item_id, f.tenant_id, f.seller_sku, f.quantity, f.logistic_type, f.synced_at, f.created_at, f.updated_at
+SELECT f.tenant_id, f.item_id, f.seller_sku, f.quantity, f.logistic_type, f.synced_at, f.created_at, f.updated_at
 FROM fulfillment_stock f
 WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.tenant_id = f.tenant_id AND p.item_id = f.item_id)
 UNION ALL
-SELECT p.item_id, p.tenant_id, p.seller_sku, p.quantity, 'fulfillment', TIMESTAMPTZ '{now}',
+SELECT p.tenant_id, p.item_id, p.seller_sku, p.quantity, 'fulfillment', TIMESTAMPTZ '{now}',
        COALESCE(f.created_at, TIMESTAMPTZ '{now}'),
        CASE WHEN f.item_id IS NULL THEN NULL ELSE TIMESTAMPTZ '{now}' END
 FROM p LEFT JOIN fulfillment_stock f ON f.tenant_id = p.tenant_id AND f.item_id = p.item_id

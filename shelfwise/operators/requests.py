@@ -46,18 +46,20 @@ def kind_expr() -> Column:
 
 def parsed_requests(requests: DataFrame) -> DataFrame:
     """Typed commands plus ``given_<field>`` flags (present and not JSON null) for the integer fields."""
-    v = J.parsed(F.col("body"))
+    requests = requests.withColumn("_object", J.is_object("body")).withColumn(
+        "_fields", J.body_fields("body", [*TEXT_FIELDS, *INTEGER_FIELDS]))
+    ok, fields = F.col("_object"), F.col("_fields")
     kind = kind_expr()
     cols = [
         "seq", "tenant_id", kind.alias("kind"),
         F.regexp_extract("path", r"^/sku/([0-9]+)", 1).alias("_sku_text"),
-        J.is_object(v).alias("body_ok"),
+        ok.alias("body_ok"),
     ]
     for field, name in TEXT_FIELDS.items():
-        cols.append(F.when(J.is_object(v), J.text_field(v, field)).alias(name))
+        cols.append(F.when(ok, J.text_field(fields[field])).alias(name))
     for field, name in INTEGER_FIELDS.items():
-        cols.append(F.when(J.is_object(v), J.integer_field(v, field)).alias(name))
-        cols.append(F.coalesce(J.is_object(v) & J.is_present(v, field), F.lit(False)).alias(f"given_{name}"))
+        cols.append(F.when(ok, J.integer_field(fields[field])).alias(name))
+        cols.append((ok & J.is_present(fields[field])).alias(f"given_{name}"))
     out = requests.select(*cols, "received_at", "file_name", "content")
     sku = F.when(F.col("kind").isin(*KINDS_WITH_SKU_ID), F.col("_sku_text").try_cast("bigint"))
     return out.withColumn("sku_id", sku).drop("_sku_text")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.rank import first_per
 from shelfwise.functions.sqltext import iso_timestamp_sql, strip_sql, truncated_sql
-from shelfwise.functions.text import is_blank, iso_timestamp, truncated_number
+from shelfwise.functions.text import is_blank, iso_timestamp, truncated_number, utc_date
 from shelfwise.schemas import WAREHOUSE_STOCK_COLUMNS
 
 LINE_KEY = ["tenant_id", "order_id", "item_id"]
@@ -69,13 +69,13 @@ def line_quantity(c: Column) -> Column:
     return F.coalesce(truncated_number(c), F.lit(0)).cast("bigint")
 
 
-def flatten_order_lines(orders: DataFrame) -> DataFrame:
-    """One row per valid line of every document (item id present, quantity > 0)."""
-    flat = orders.select("seq", "tenant_id", F.col("id").alias("order_id"), "status",
+def flatten_order_lines(orders: DataFrame, *also: str) -> DataFrame:
+    """One row per valid line of every document (item id present, quantity > 0), with the columns `also`."""
+    flat = orders.select("seq", "tenant_id", F.col("id").alias("order_id"), "status", *also,
                          F.posexplode("order_items").alias("position", "line"))
     return (flat.select("seq", "position", "tenant_id", "order_id", "status",
                         F.col("line.item.id").alias("item_id"),
-                        line_quantity(F.col("line.quantity")).alias("quantity"))
+                        line_quantity(F.col("line.quantity")).alias("quantity"), *also)
             .where(F.col("item_id").isNotNull() & (F.col("item_id") != "") & (F.col("quantity") > 0)))
 
 
@@ -216,13 +216,11 @@ def late_paid_orders(orders: DataFrame, ledger: DataFrame, window: DataFrame, no
 
 def daily_item_sales(orders: DataFrame, now: dt.datetime) -> DataFrame:
     """Units and distinct orders per listing and creation day, each paid line counted once."""
-    paid = orders.where(F.col("status") == "paid")
-    lines = first_lines(flatten_order_lines(paid))
-    dated = (lines.join(paid.select("seq", iso_timestamp(F.col("date_created")).alias("created_at")), "seq")
-             .where(F.col("created_at").isNotNull()))
-    return (dated.groupBy("tenant_id", "item_id", F.to_date("created_at").alias("day"))
+    paid = orders.where(F.col("status") == "paid").withColumn("created_at", iso_timestamp(F.col("date_created")))
+    dated = first_lines(flatten_order_lines(paid, "created_at")).where(F.col("created_at").isNotNull())
+    return (dated.groupBy("tenant_id", "item_id", utc_date("created_at").alias("day"))
             .agg(F.sum("quantity").cast("bigint").alias("units"),
-                 F.countDistinct("order_id").cast("bigint").alias("orders")))
+                 F.count(F.lit(1)).alias("orders")))  # an item has one line left in each order
 
 
 def latest_documents(orders: DataFrame) -> DataFrame:
@@ -247,7 +245,7 @@ def approx_distinct_orders(orders: DataFrame, lg_config_k: int = 16) -> DataFram
     Sketches are merged map-side, so no group's ids meet in one task.
     """
     return (orders.where(F.col("status") == "paid")
-            .groupBy("tenant_id", F.to_date("landed_at").alias("day"))
+            .groupBy("tenant_id", utc_date("landed_at").alias("day"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k)).cast("double").alias("orders_estimate")))
 
 
@@ -261,7 +259,7 @@ def top_selling_items(ledger: DataFrame, k: int = 10) -> DataFrame:
     """
     per_item = (ledger.groupBy("tenant_id", "item_id")
                 .agg(F.sum("quantity").cast("bigint").alias("units"),
-                     F.countDistinct("order_id").cast("bigint").alias("orders")))
+                     F.count(F.lit(1)).alias("orders")))  # the ledger holds an item once per order
     w = Window.partitionBy("tenant_id").orderBy(F.col("units").desc(), F.col("item_id").asc())
     return (per_item.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("tenant_id", F.col("rank").cast("int"), "item_id", "units", "orders"))

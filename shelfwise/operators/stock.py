@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.rank import first_per, last_per
+from shelfwise.functions.rank import first_per, last_per, of_tenants
 from shelfwise.functions.sqltext import truncated_sql, ts_sql
 from shelfwise.functions.text import truncated_number
 from shelfwise.plans.clock import DEFAULT_RUN_TIME
@@ -130,7 +130,7 @@ def bootstrap_warehouse_stock(tenants: DataFrame, listings: DataFrame, docs: Dat
 
 def seed_products(listings: DataFrame, stock: DataFrame) -> DataFrame:
     """Products of tenants with listings but no stock row: distinct (seller SKU, item, user product)."""
-    return (listings.join(stock.select("tenant_id"), "tenant_id", "left_anti")
+    return (of_tenants(listings, stock, "item_id", "left_anti")
             .where(F.col("user_product_id").isNotNull() & F.col("seller_sku").isNotNull())
             .select("tenant_id", "seller_sku", "item_id", "user_product_id").distinct())
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -39,19 +40,16 @@ def build_session(master: str | None = None, app: str = "shelfwise",
     return spark
 
 
-def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """Shared folder for checkpoints and intermediate tables.
+def checkpoint_root(spark: SparkSession) -> str:
+    """Shared folder for checkpoints and intermediate tables: the session's ``spark.checkpoint.dir``.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the cluster names
-    none (local tests) is ``fallback`` installed as the checkpoint folder.
+    Without that setting, a session that runs on this machine alone gets a new temporary folder. On a cluster
+    this is an error, as its machines share no temporary folder.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
         current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not fallback:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback was given")
-    os.makedirs(fallback, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    return current.rstrip("/")

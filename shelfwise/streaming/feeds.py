@@ -23,8 +23,7 @@ from shelfwise.sources.tables import table_path
 
 def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """Folder for one streaming run under the checkpoint folder; reuse ``run_id`` to resume a run."""
-    root = checkpoint_root(spark, fallback=os.path.join(os.environ.get("TMPDIR", "/tmp"), "shelfwise-checkpoints"))
-    return f"{root}/{job}/{run_id or uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark)}/{job}/{run_id or uuid.uuid4().hex}"
 
 
 def read_feed_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None

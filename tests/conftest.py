@@ -1,5 +1,4 @@
 import os
-import tempfile
 import time
 
 import pytest
@@ -15,7 +14,7 @@ def spark():
     s = build_session("local[4]", app="shelfwise-tests", shuffle_partitions=4)
     from shelfwise.session import checkpoint_root
 
-    checkpoint_root(s, fallback=tempfile.mkdtemp(prefix="shelfwise-ck-"))
+    checkpoint_root(s)
     yield s
 
 

@@ -87,9 +87,45 @@ def test_split_records_quotes_and_blank_lines():
 def test_profile_upload_verdicts():
     assert profile_upload("a.xlsx", b"x")["verdict"] == "bad_extension"
     assert profile_upload("a.CSV", b"")["verdict"] == "empty"
-    assert profile_upload("a.txt", b"\n\n")["verdict"] == "empty"
+    assert profile_upload("a.txt", b"\n\n")["verdict"] == "bad_header"
+    good = b"codigo,nome,estoque_central,estoque_minimo\nA,B,1,2"
+    assert profile_upload("a.txt", b"\n" + good)["verdict"] == "bad_header"
     assert profile_upload("a.csv", b"codigo;nome\n1;2")["verdict"] == "bad_header"
     ok = profile_upload("a.csv", "\ufeffcodigo,nome,estoque_central,estoque_minimo\nA,Chá,1,2".encode())
     assert (ok["verdict"], ok["encoding"], ok["delimiter"]) == ("accepted", "UTF-8", ",")
     latin = profile_upload("a.csv", "codigo;nome;estoque_central;estoque_minimo\nA;Chá;1;2".encode("latin-1"))
     assert (latin["encoding"], latin["delimiter"], latin["records"][0]["name"]) == ("ISO-8859-1", ";", "Chá")
+
+
+def test_request_bodies(spark):
+    from shelfwise.operators.requests import parse_requests
+
+    # Made-up request bodies: (body, is an object, code, central stock).
+    cases = [
+        ('{"codigo": "A", "estoque_central": 5}', True, "A", 5),
+        ('{"codigo": "A"}} junk', False, None, None),
+        ('{"codigo": "A", "codigo": "B"}', True, "B", None),
+        ('{"estoque_central": "12"}', True, None, 12),
+        ('{"estoque_central": "12\\n"}', True, None, None),
+        ('["codigo"]', False, None, None),
+        ('{"codigo": "A"', False, None, None),
+        (None, False, None, None),
+    ]
+    rows = [(k, 1, "POST", "/sku", None, body, None, None) for k, (body, *_) in enumerate(cases)]
+    ddl = ("seq long, tenant_id long, method string, path string, received_at timestamp, body string,"
+           " file_name string, content binary")
+    got = parse_requests(spark.createDataFrame(rows, ddl)).orderBy("seq").collect()
+    assert [(r.body_ok, r.code, r.central_stock) for r in got] == [c[1:] for c in cases]
+
+
+def test_utc_date_ignores_the_session_zone(spark):
+    import datetime as dt
+
+    from shelfwise.functions.text import utc_date
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        day = spark.sql("SELECT TIMESTAMP '2026-07-01 23:30:00 UTC' AS t").select(utc_date("t").alias("d")).first().d
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert day == dt.date(2026, 7, 1)
