@@ -104,16 +104,13 @@ def drop_repeated_runs(docs: DataFrame) -> DataFrame:
     remaining lines as they are. NULL texts stay NULL. Repeated rows are one document, so they do not remove
     each other's lines.
     """
-    docs = docs.drop("n_removed_lines")
-    runs = repeated_runs(docs).select(
-        F.col("doc_id").alias("_doc_id"), F.col("version").alias("_version"), F.col("runs").alias("_runs")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_version"))
-    joined = docs.join(runs, same, "left")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("own_version"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("own_version") == F.col("version"))
+    joined = rows.join(repeated_runs(docs), same, "left")
+    text, runs = F.col("row.text"), F.col("runs")
     columns = [
-        F.when(F.col("_runs").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("_runs"))).alias(c)
-        if c == "text" else F.col(f"`{c}`")
-        for c in docs.columns
+        F.when(runs.isNull(), text).otherwise(without_lines(text, runs)).alias(c) if c == "text" else F.col(f"row.`{c}`")
+        for c in docs.drop("n_removed_lines").columns
     ]
-    removed = F.aggregate(F.coalesce("_runs", F.array()), F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
+    removed = F.aggregate(F.coalesce(runs, F.array()), F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
     return joined.select(*columns, removed.cast("long").alias("n_removed_lines"))

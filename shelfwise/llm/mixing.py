@@ -136,10 +136,9 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     often it takes the document: 0 to MAX_COPIES. Rows with the same doc_id, text and source are copied alike.
     Documents without words are copied by chance at their source's rate. Columns with these names are replaced.
     """
-    docs = docs.drop("size", "source_size", "target", "copies")
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text")).withColumn("_size", word_count(F.col("text")))
-    items = keyed.groupBy("source", F.col("_key").alias("key")).agg(
-        F.first("_size").alias("size"), F.sum("_size").cast("double").alias("mass")
+    key = F.xxhash64("doc_id", "text").alias("key")
+    items = docs.select("source", key, word_count(F.col("text")).alias("size")).groupBy("source", "key").agg(
+        F.first("size").alias("size"), F.sum("size").cast("double").alias("mass")
     ).checkpoint()
     sources = items.groupBy("source").agg(
         F.sum("mass").cast("long").alias("source_size"), F.ceil(F.count("*") / GROUP_SIZE).alias("parts")
@@ -149,19 +148,21 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     rated = items.alias("i").join(sources.alias("s"), F.col("i.source").eqNullSafe(F.col("s.source")))
     rated = rated.select("i.*", "source_size", "target", "parts", rate.alias("rate"))
     open_shares = rated.select("source", "key", "mass", (F.col("rate") % 1).alias("share"), "parts")
-    settled = round_shares(open_shares).withColumnsRenamed({"source": "_source", "key": "_settled"})
-    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("key") == F.col("_settled"))
-    copies = (F.floor("rate") + F.col("share")).cast("int").alias("_copies")
-    decided = rated.join(settled, same).select(
-        F.col("source").alias("_source"), F.col("key").alias("_decided"), "size", "source_size", "target", copies
+    settled = round_shares(open_shares)
+    same = F.col("rated.source").eqNullSafe(F.col("settled.source")) & (F.col("rated.key") == F.col("settled.key"))
+    decided = rated.alias("rated").join(settled.alias("settled"), same).select(
+        "rated.source", "rated.key", "size", "source_size", "target",
+        (F.floor("rate") + F.col("share")).cast("int").alias("copies"),
     )
-    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("_key") == F.col("_decided"))
-    mixed = keyed.drop("_size").join(decided, same)
-    return mixed.withColumnRenamed("_copies", "copies").drop("_key", "_source", "_decided")
+    rows = docs.select(F.struct("*").alias("row"), key)
+    same = F.col("row.source").eqNullSafe(F.col("decided.source")) & (F.col("rows.key") == F.col("decided.key"))
+    own = [F.col(f"row.`{c}`") for c in docs.drop("size", "source_size", "target", "copies").columns]
+    mixed = rows.alias("rows").join(decided.alias("decided"), same)
+    return mixed.select(*own, "size", "source_size", "target", "copies")
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as the mix takes it."""
-    times = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    mixed = mix_sources(docs).where("copies > 0").withColumn("_copy", times)
-    return mixed.select(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source")
+    mixed = mix_sources(rows).where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -282,5 +282,5 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 def keep_distinct(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The documents with one left of each group of near duplicates, the one with the smallest doc_id."""
-    others = near_duplicates(docs, size, percent).where("not kept").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti")
+    others = near_duplicates(docs, size, percent).where("not kept").select("doc_id").distinct()
+    return docs.alias("all").join(others.alias("others"), F.col("all.doc_id") == F.col("others.doc_id"), "left_anti")

@@ -133,11 +133,9 @@ def rate_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
     Columns of the input that share a name with an added one are replaced.
     """
     added = ["word_chars", "n_symbols", "n_words", "n_stop_words", "n_repeat_words", "n_lines", "n_dup_lines"]
-    rest = docs.drop("_m", *added, "base_failed", "kept")
-    rated = rest.withColumn("_m", F.explode(F.array(measures(F.col("text")))))
-    rated = rated.select(
-        *(F.col(f"`{c}`") for c in rest.columns), "_m.word_chars", "_m.n_symbols", "_m.of_words.*", "_m.of_lines.*"
-    )
+    own = [F.col(f"row.`{c}`") for c in docs.drop(*added, "base_failed", "kept").columns]
+    rated = docs.select(F.struct("*").alias("row"), F.explode(F.array(measures(F.col("text")))).alias("m"))
+    rated = rated.select(*own, "m.word_chars", "m.n_symbols", "m.of_words.*", "m.of_lines.*")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
@@ -146,4 +144,4 @@ def rate_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass all rules, with their own columns."""
-    return rate_documents(docs, rules).where("kept").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return rate_documents(docs.select(F.struct("*").alias("row"), "text"), rules).where("kept").select("row.*")

@@ -38,6 +38,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.max_cached = max_cached
         self.cached: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         self.lowers = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
         self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
 
@@ -59,12 +60,12 @@ class Encoder:
             return None
         out = []
         for part in _PARTS.findall(chunk):
-            ids = self.cached.get(part)
+            ids = self.parts.get(part)
             if ids is None:
                 ids = self._ids([part])[0] if part[0] in _MARKS else self._word(part)
                 if ids is None:
                     return None
-                self.cached[part] = ids
+                self.parts[part] = ids
             out.append(ids)
         return b"".join(out)
 
@@ -117,6 +118,7 @@ class Encoder:
             if new := list(set(chunks).difference(self.cached)):
                 if len(self.cached) > self.max_cached:
                     self.cached.clear()
+                    self.parts.clear()
                     new = list(set(chunks))
                 self._learn(new)
             out.append(b"".join(map(self.cached.__getitem__, chunks)))
