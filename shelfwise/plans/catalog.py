@@ -153,15 +153,3 @@ def import_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def import_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return imports.import_skus(_cmds(t), t.skus).report
-
-
-def run_imports(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Apply every confirmed upload and write the new ``skus`` and the per-upload report."""
-    t = Tables(spark, tables_dir)
-    run = imports.import_skus(_cmds(t), t.skus)
-    return {
-        "skus": write_table(run.skus, out_dir, "skus"),
-        "import_run_report": write_table(run.report, out_dir, "import_run_report"),
-        "import_preview_counts": write_table(imports.preview_counts(imports.preview_import(_cmds(t), t.skus)),
-                                             out_dir, "import_preview_counts"),
-    }

@@ -28,7 +28,9 @@ def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFram
         df = read_table(spark, folder, name)
         df.schema  # resolve now so a missing path is detected here
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema(name))
 
 

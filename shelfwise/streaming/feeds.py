@@ -66,7 +66,9 @@ def last_batch_id(spark: SparkSession, folder: str, table: str) -> int | None:
     """Largest batch id written for a per-batch table, or None when none was written."""
     try:
         row = spark.read.parquet(f"{folder}/{table}").agg(F.max("batch_id").alias("b")).collect()[0]
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return row["b"]
 
