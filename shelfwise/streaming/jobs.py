@@ -26,7 +26,8 @@ from shelfwise.streaming.feeds import batch_path, latest_state, read_batches, re
 
 RECORDED_DDL = ("tenant_id BIGINT, order_id STRING, item_id STRING, quantity BIGINT, sku_code STRING, seq BIGINT, "
                 "outcome STRING, store_id STRING, batch_id BIGINT")
-PENDING_DDL = "tenant_id BIGINT, order_id STRING, item_id STRING, quantity BIGINT, seq BIGINT, batch_id BIGINT"
+PENDING_DDL = ("seq BIGINT, position INT, tenant_id BIGINT, order_id STRING, status STRING, item_id STRING, "
+               "quantity BIGINT")
 RECONCILE_LOG_DDL = ("tenant_id BIGINT, seller_sku STRING, store_id STRING, seq BIGINT, position INT, "
                      "remote_quantity BIGINT, local_quantity BIGINT, difference BIGINT, batch_id BIGINT")
 
@@ -44,14 +45,17 @@ class SaleLineStream:
     (seq, position), minus keys already in the ledger (starting ledger plus
     earlier batches), attributed through links. Attributed lines are
     recorded and deplete warehouse stock as the sales job does; the others
-    stay pending.
+    stay pending and are offered again with every batch, so a link added
+    later still records them. With ``report`` each batch also writes the
+    reorder report as it then stands.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, folder: str | None = None,
-                 now: dt.datetime | None = None, max_files_per_trigger: int | None = None):
+                 now: dt.datetime | None = None, max_files_per_trigger: int | None = None, report: bool = False):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
         self.tables_dir = tables_dir
+        self.report = report
         self.folder = folder or run_folder(spark, "sale_lines")
         self.now = run_time(now)
         self.max_files = max_files_per_trigger
@@ -67,9 +71,21 @@ class SaleLineStream:
         added = self.recorded().select("tenant_id", "order_id", "item_id", "quantity")
         return self.t.sales_ledger.select("tenant_id", "order_id", "item_id", "quantity").unionByName(added)
 
+    def pending(self) -> DataFrame:
+        """Lines without a SKU link after the last batch."""
+        return latest_state(self.spark, self.folder, "pending", self.spark.createDataFrame([], PENDING_DDL))
+
+    def replenishment(self) -> DataFrame:
+        """The reorder report with what is recorded so far."""
+        t = self.t
+        return reports.replenishment(t.skus, t.links, self.ledger(), t.tenants, self.stock(), t.listings)
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         t = self.t
-        lines = sales.first_lines(sales.flatten_order_lines(batch.where(F.col("status") == "paid")))
+        waiting = read_state(self.spark, self.folder, "pending", batch_id,
+                             self.spark.createDataFrame([], PENDING_DDL))
+        landed = sales.flatten_order_lines(batch.where(F.col("status") == "paid"))
+        lines = sales.first_lines(landed.unionByName(waiting))
         keys = lines.select(*sales.LINE_KEY)
         earlier = read_batches(self.spark, self.folder, "recorded", RECORDED_DDL).where(F.col("batch_id") < batch_id)
         known = (t.sales_ledger.select(*sales.LINE_KEY).unionByName(earlier.select(*sales.LINE_KEY))
@@ -84,10 +100,12 @@ class SaleLineStream:
         recorded.write.mode("overwrite").parquet(batch_path(self.folder, "recorded", batch_id))
         done = self.spark.read.parquet(batch_path(self.folder, "recorded", batch_id))
         pending = (new.join(done.select(*sales.LINE_KEY), sales.LINE_KEY, "left_anti")
-                   .select("tenant_id", "order_id", "item_id", "quantity", "seq"))
+                   .select("seq", "position", "tenant_id", "order_id", "status", "item_id", "quantity"))
         pending.write.mode("overwrite").parquet(batch_path(self.folder, "pending", batch_id))
         (sales.deplete_stock_by_sales(stock, done, self.now)
          .write.mode("overwrite").parquet(batch_path(self.folder, "warehouse_stock", batch_id)))
+        if self.report:
+            self.replenishment().write.mode("overwrite").parquet(batch_path(self.folder, "replenishment", batch_id))
 
     def run(self) -> "SaleLineStream":
         stream = read_feed_stream(self.spark, self.tables_dir, "order_docs", self.max_files)
@@ -102,10 +120,9 @@ def stream_new_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_replenishment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reorder report after every streamed line is recorded and depleted."""
-    job = SaleLineStream(spark, tables_dir).run()
-    t = job.t
-    return reports.replenishment(t.skus, t.links, job.ledger(), t.tenants, job.stock(), t.listings)
+    """The reorder report, refreshed after each batch, once every streamed line is recorded and depleted."""
+    job = SaleLineStream(spark, tables_dir, report=True).run()
+    return latest_state(spark, job.folder, "replenishment", job.replenishment())
 
 
 class SalesStream:
@@ -114,6 +131,10 @@ class SalesStream:
     Each batch acts at the latest landing time it holds; the cursor after a
     batch is that time for every tenant, so the next batch's window starts
     at it minus the lookback. Ledger and stock carry over between batches.
+
+    No line is lost: orders that land after their window are written as late
+    orders of the batch, and documents with unlinked lines join the next
+    batch until the window has passed them.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, folder: str | None = None,
@@ -129,26 +150,36 @@ class SalesStream:
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         t = self.t
-        now_row = batch.agg(F.max("landed_at").alias("m")).collect()[0]
-        if now_row["m"] is None:
+        states = {
+            "sales_cursor": self.cursor0.select("tenant_id", "last_run"),
+            "warehouse_stock": t.warehouse_stock.select(*WAREHOUSE_STOCK_COLUMNS),
+            "open_orders": t.order_docs.limit(0),
+        }
+        states = {k: read_state(self.spark, self.folder, k, batch_id, start) for k, start in states.items()}
+        now = batch.agg(F.max("landed_at")).first()[0]
+        if now is None:  # nothing landed: the next batch goes on from the same state
+            for name, state in states.items():
+                state.write.mode("overwrite").parquet(batch_path(self.folder, name, batch_id))
             return
-        now = now_row["m"]
-        cursor = read_state(self.spark, self.folder, "sales_cursor", batch_id, self.cursor0.select("tenant_id",
-                                                                                                   "last_run"))
-        stock = read_state(self.spark, self.folder, "warehouse_stock", batch_id,
-                           t.warehouse_stock.select(*WAREHOUSE_STOCK_COLUMNS))
+        orders = batch.unionByName(states["open_orders"])
+        stock = states["warehouse_stock"]
         earlier = read_batches(self.spark, self.folder, "recorded", RECORDED_DDL).where(F.col("batch_id") < batch_id)
         ledger = t.sales_ledger.select(*sales.LINE_KEY, "quantity").unionByName(
             earlier.select(*sales.LINE_KEY, "quantity"))
-        run = sales.process_sales(batch, ledger, t.tenants, cursor, t.links, t.skus, t.listings, stock, now,
-                                  self.lookback)
+        run = sales.process_sales(orders, ledger, t.tenants, states["sales_cursor"], t.links, t.skus, t.listings,
+                                  stock, now, self.lookback)
         (run.lines.withColumn("seq", F.lit(None).cast("bigint"))
          .select("tenant_id", "order_id", "item_id", "quantity", "sku_code", "seq", "outcome", "store_id")
          .write.mode("overwrite").parquet(batch_path(self.folder, "recorded", batch_id)))
         done = self.spark.read.parquet(batch_path(self.folder, "recorded", batch_id))
-        (sales.deplete_stock_by_sales(stock, done, now)
-         .write.mode("overwrite").parquet(batch_path(self.folder, "warehouse_stock", batch_id)))
-        run.cursor.write.mode("overwrite").parquet(batch_path(self.folder, "sales_cursor", batch_id))
+        waiting = run.pending_lines.select("tenant_id", F.col("order_id").alias("id")).distinct()
+        for name, table in {
+            "late_orders": run.late_orders,
+            "open_orders": orders.join(waiting, ["tenant_id", "id"], "left_semi").select(*t.order_docs.columns),
+            "warehouse_stock": sales.deplete_stock_by_sales(stock, done, now),
+            "sales_cursor": run.cursor,
+        }.items():
+            table.write.mode("overwrite").parquet(batch_path(self.folder, name, batch_id))
 
     def run(self) -> "SalesStream":
         stream = read_feed_stream(self.spark, self.tables_dir, "order_docs", self.max_files)

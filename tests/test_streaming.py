@@ -13,6 +13,7 @@ from shelfwise.sources.tables import read_table
 from shelfwise.streaming.jobs import (
     ListingCacheStream,
     SaleLineStream,
+    SalesStream,
     StockReconcileStream,
     fold_remote_documents,
 )
@@ -62,6 +63,43 @@ def test_sale_line_stream_resumes_without_repeating(spark, landed):
     assert again.recorded().count() == before
 
 
+def test_unlinked_lines_are_recorded_once_a_link_exists(spark, landed):
+    first = SaleLineStream(spark, landed).run()
+    line = first.pending().orderBy("seq").first()
+    folder = tempfile.mkdtemp(prefix="shelfwise-linked-")
+    for name in TABLES:
+        shutil.copy(os.path.join(landed, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    shutil.copytree(os.path.join(landed, "order_docs.parquet"), os.path.join(folder, "order_docs.parquet"))
+    job = SaleLineStream(spark, folder).run()
+    sku = read_table(spark, folder, "skus").where(F.col("tenant_id") == line.tenant_id).first()
+    link = [(line.item_id, line.tenant_id, sku.sku_id, None, "MANUAL")]
+    linked = job.t.links.unionByName(spark.createDataFrame(link, schema("links"))).checkpoint()
+    docs = read_table(spark, folder, "order_docs")
+    docs.limit(1).write.mode("append").parquet(os.path.join(folder, "order_docs.parquet"))
+    again = SaleLineStream(spark, folder, folder=job.folder)
+    again.t._cache["links"] = linked
+    again.run()
+    key = (F.col("order_id") == line.order_id) & (F.col("item_id") == line.item_id)
+    assert again.recorded().where(key).count() == 1 and again.pending().where(key).isEmpty()
+
+
+def test_sales_stream_loses_no_line(spark, landed):
+    from shelfwise.operators.sales import LINE_KEY, flatten_order_lines
+    from shelfwise.streaming.feeds import latest_state
+
+    job = SalesStream(spark, landed, max_files_per_trigger=2).run()
+    docs = read_table(spark, landed, "order_docs")
+    lines = flatten_order_lines(docs.where(F.col("status") == "paid")).select(*LINE_KEY).distinct()
+    known = job.recorded().select(*LINE_KEY).unionByName(job.t.sales_ledger.select(*LINE_KEY))
+    late = spark.read.parquet(f"{job.folder}/late_orders").select("tenant_id", "order_id").distinct()
+    waiting = latest_state(spark, job.folder, "open_orders", docs).select("tenant_id", F.col("id").alias("order_id"))
+    rest = lines.join(known, LINE_KEY, "left_anti").join(late, ["tenant_id", "order_id"], "left_anti")
+    undated = docs.where(F.col("date_created").isNull()).select("tenant_id", F.col("id").alias("order_id"))
+    lost = rest.join(waiting, ["tenant_id", "order_id"], "left_anti")
+    assert lost.join(undated, ["tenant_id", "order_id"], "left_anti").isEmpty(), lost.limit(5).collect()
+    assert not late.isEmpty()
+
+
 def test_listing_cache_stream_keeps_latest_usable_document(spark, landed):
     one = ListingCacheStream(spark, landed).run().cache()
     many = ListingCacheStream(spark, landed, max_files_per_trigger=1).run().cache()
