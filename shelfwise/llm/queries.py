@@ -12,6 +12,8 @@ from shelfwise.session import checkpoint_root
 
 
 def read(spark: SparkSession, tables_dir: str, table: str = "documents") -> DataFrame:
+    """A table of the folder, in a session that has a checkpoint folder."""
+    checkpoint_root(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet")
 
 
