@@ -5,7 +5,7 @@ nothing loops over tenants or rows on the driver. Sub-packages:
 
 - ``sources``: typed readers for state tables, raw feeds and SKU uploads.
 - ``functions``: column expressions shared by the operators (strip, number
-  and date parsing, first/last-wins dedup, upsert).
+  and date parsing, first/last-wins dedup).
 - ``operators``: the business operators (listings, catalog, links, stock,
   sales, reports, data quality).
 - ``plans``: multi-step jobs that read a table folder, run several operators

@@ -1,8 +1,7 @@
 """Column expressions and row-selection helpers shared by the operators."""
 
-from shelfwise.functions.rank import first_per, last_per, rank_within, upsert
+from shelfwise.functions.rank import first_per, last_per
 from shelfwise.functions.text import (
-    integer_text,
     is_blank,
     iso_timestamp,
     status_label,
@@ -11,6 +10,6 @@ from shelfwise.functions.text import (
 )
 
 __all__ = [
-    "first_per", "last_per", "rank_within", "upsert", "integer_text", "is_blank",
+    "first_per", "last_per", "is_blank",
     "iso_timestamp", "status_label", "strip", "truncated_number",
 ]

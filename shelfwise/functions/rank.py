@@ -33,48 +33,6 @@ def last_per(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def rank_within(keys: Sequence[str], order: Sequence[str | Column]) -> Column:
-    """1-based position of a row among rows of its key, by ``order``."""
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(*_order(order, False)))
-
-
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
-           update_cols: Sequence[str], insert_values: dict[str, Column | str] | None = None) -> DataFrame:
-    """Merge ``source`` into ``target`` on ``keys`` (one source row per key).
-
-    Matched rows take ``update_cols`` from the source, even NULLs; unmatched
-    source rows are inserted with the source columns plus ``insert_values``
-    (a Column, or the name of a source column); other target rows stay as
-    they are.
-    The result has the target's columns in the target's order.
-    """
-    insert_values = insert_values or {}
-    tcols = target.columns
-    s = source.select(*[F.col(c).alias(f"_s_{c}") for c in source.columns]).withColumn("_s_hit", F.lit(True))
-    t = target.withColumn("_t_hit", F.lit(True))
-    cond = [t[k].eqNullSafe(s[f"_s_{k}"]) for k in keys]
-    joined = t.join(s, cond, "full_outer")
-    out = []
-    for c in tcols:
-        if c in keys:
-            expr = F.when(F.col("_t_hit").isNotNull(), F.col(c)).otherwise(F.col(f"_s_{c}"))
-        else:
-            if c in insert_values:
-                ins = insert_values[c]
-                if isinstance(ins, str):
-                    ins = F.col(f"_s_{ins}")
-            elif c in source.columns:
-                ins = F.col(f"_s_{c}")
-            else:
-                ins = F.lit(None)
-            upd = F.col(f"_s_{c}") if c in update_cols else F.col(c)
-            expr = (F.when(F.col("_t_hit").isNull(), ins)
-                    .when(F.col("_s_hit").isNotNull(), upd)
-                    .otherwise(F.col(c)))
-        out.append(expr.cast(target.schema[c].dataType).alias(c))
-    return joined.select(*out)
-
-
 TENANT_PARTS = 64
 
 

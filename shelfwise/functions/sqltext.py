@@ -13,10 +13,6 @@ def strip_sql(x: str) -> str:
     return f"regexp_replace({x}, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g')"
 
 
-def integer_sql(x: str) -> str:
-    return f"CASE WHEN regexp_matches({x}, '^[+-]?[0-9]+$') THEN TRY_CAST({x} AS BIGINT) END"
-
-
 def truncated_sql(x: str) -> str:
     t = strip_sql(x)
     return (f"CASE WHEN regexp_matches({t}, '^[+-]?[0-9]*\\.?[0-9]*$') AND regexp_matches({t}, '[0-9]') THEN "

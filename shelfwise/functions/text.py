@@ -47,12 +47,6 @@ def is_blank(c: Column | str) -> Column:
     return F.coalesce(strip(c) == F.lit(""), F.lit(True))
 
 
-def integer_text(c: Column | str) -> Column:
-    """Value of text that is an optionally signed ASCII integer, else NULL."""
-    c = col_(c)
-    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
-
-
 def truncated_number(c: Column | str) -> Column:
     """Integer part of stripped text holding a signed integer or decimal number.
 
