@@ -37,9 +37,10 @@ def line_windows(text: Column) -> Column:
             found = F.lit(None)
             for size in range(MIN_LINES, 0, -1):
                 own = near[:size][::way]
+                hashes = [x["hash"] for x in own]
                 window = F.struct(
-                    F.least(*(x["hash"] for x in own)).alias("fingerprint") if size > 1 else own[0]["hash"].alias("fingerprint"),
-                    F.xxhash64(F.lit(size), *(x["hash"] for x in own)).alias("content"),
+                    (F.least(*hashes) if size > 1 else hashes[0]).alias("fingerprint"),
+                    F.xxhash64(F.lit(size), *hashes).alias("content"),
                     own[0]["at"].alias("first"),
                     own[-1]["at"].alias("last"),
                 )
@@ -109,7 +110,9 @@ def drop_repeated_runs(docs: DataFrame) -> DataFrame:
     joined = rows.join(repeated_runs(docs), same, "left")
     text, runs = F.col("row.text"), F.col("runs")
     columns = [
-        F.when(runs.isNull(), text).otherwise(without_lines(text, runs)).alias(c) if c == "text" else F.col(f"row.`{c}`")
+        F.when(runs.isNull(), text).otherwise(without_lines(text, runs)).alias(c)
+        if c == "text"
+        else F.col(f"row.`{c}`")
         for c in docs.drop("n_removed_lines").columns
     ]
     removed = F.aggregate(F.coalesce(runs, F.array()), F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)

@@ -45,7 +45,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, kee
                     piece = ids[4 * start : 4 * (start + capacity)]
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), n, piece if keep_ids else None))
             columns = list(zip(*rows, strict=True))[: len(fields)]
-            yield pa.record_batch([pa.array(c, t) for c, (_, t) in zip(columns, fields, strict=True)], pa.schema(fields))
+            arrays = [pa.array(c, kind) for c, (_, kind) in zip(columns, fields, strict=True)]
+            yield pa.record_batch(arrays, pa.schema(fields))
 
     long = pa.int64()
     fields = [("doc_id", long), ("start", long), ("length", long), ("ids_crc32", long), ("doc_tokens", long)]

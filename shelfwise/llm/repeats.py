@@ -235,7 +235,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     runs = runs.union(found.where(F.size("runs") > 0).select("anchor", "digest", "runs")).union(merge_shards(found))
     runs = runs.groupBy("anchor", "digest").agg(F.flatten(F.collect_list("runs")).alias("runs"))
     placed = pieces.join(runs, ["anchor", "digest"]).select("key", "first", F.explode("runs").alias("run"))
-    span = F.struct((F.col("first") + F.col("run.first")).alias("first"), (F.col("first") + F.col("run.last")).alias("last"))
+    span = F.struct(*((F.col("first") + F.col(f"run.{edge}")).alias(edge) for edge in ("first", "last")))
     return placed.groupBy("key").agg(F.collect_set(span).alias("spans"))
 
 

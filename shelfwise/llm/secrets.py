@@ -151,4 +151,5 @@ def summarize(found: DataFrame) -> DataFrame:
     base = F.filter("spans", lambda x: x["depth"] == 0)
     kinds = F.transform(base, lambda x: x["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed("spans").alias("spans"))

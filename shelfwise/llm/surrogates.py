@@ -33,11 +33,13 @@ _LETTERS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрс
 
 # A number may begin at one of these characters; the kinds are tried there in this order.
 _NUMBER_START = re.compile(r"[\d+(]")
+_BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _NUMBERS = {
-    "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
+    "ip": rf"(?<![\w.])(?:{_BYTE}\.){{3}}{_BYTE}(?!\w|\.\d)",
     "card": r"(?<![\w.])[3-6]\d{3}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\) ?)\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)"
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\) ?)"
+    r"\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)"
     r"|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])",
 }
 _NUMBER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _NUMBERS.items()))
@@ -220,7 +222,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
             yield pa.record_batch(columns, ["doc_id", "text", "replaced"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, text string, replaced array<struct<kind: string, start: bigint, end: bigint, surrogate: string>>"
+    span = "struct<kind: string, start: bigint, end: bigint, surrogate: string>"
+    schema = f"doc_id {kind}, text string, replaced array<{span}>"
     return docs.select("doc_id", "text").mapInArrow(replace, schema)
 
 
@@ -231,5 +234,6 @@ def collisions(docs: DataFrame, replaced: DataFrame) -> DataFrame:
     """
     spans = replaced.select("doc_id", F.explode("replaced").alias("r"))
     value = F.substring("text", F.col("r.start") + 1, F.col("r.end") - F.col("r.start"))
-    pairs = docs.select("doc_id", "text").join(spans, "doc_id").select("r.kind", "r.surrogate", F.lower(value).alias("v"))
+    pairs = docs.select("doc_id", "text").join(spans, "doc_id")
+    pairs = pairs.select("r.kind", "r.surrogate", F.lower(value).alias("v"))
     return pairs.groupBy("kind", "surrogate").agg(F.countDistinct("v").alias("values")).where("values > 1")

@@ -147,8 +147,9 @@ def read_token_files(spark: SparkSession, folder: str, parts: list[tuple[str, in
             for at in range(0, len(sizes), 256):
                 own = slice(at, at + 256)
                 ids = [next(found).astype("<u4").tobytes() for _ in sizes[own]]
-                columns = [index["doc_id"][own].combine_chunks(), pa.array(starts[own] + before[k]), pa.array(sizes[own])]
-                yield pa.record_batch([*columns, pa.array(ids, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
+                columns = [index["doc_id"][own].combine_chunks(), pa.array(starts[own] + before[k])]
+                columns += [pa.array(sizes[own]), pa.array(ids, pa.binary())]
+                yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
     parts_table = spark.range(0, len(parts), 1, max(1, len(parts)))
     return parts_table.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")

@@ -126,7 +126,8 @@ def top_products(embeddings: DataFrame, is_query: Column, k: int = 10, scale: in
             np.stack(asked["vector"]), asked["least"].to_numpy(), k,
         )
         row, column = np.nonzero(found >= 0)
-        return pd.DataFrame(dict(zip(names, (asked["vec_id"].to_numpy()[row], found[row, column], scores[row, column]))))
+        columns = asked["vec_id"].to_numpy()[row], found[row, column], scores[row, column]
+        return pd.DataFrame(dict(zip(names, columns, strict=True)))
 
     def searched(asked: DataFrame) -> DataFrame:
         asked = asked.select("vec_id", "vector", "least", *key)
