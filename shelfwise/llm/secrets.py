@@ -1,16 +1,23 @@
 """Secrets in texts, also where they are encoded once or several times.
 
-A worklist starts with the text itself. Each layer is scanned, and what looks URL-encoded, Unicode-escaped, base64
-or compressed in it becomes a further layer, until nothing new turns up. Every decoded character knows which part
-of the text it came from, so a find in a deep layer has a span in the text.
+The text itself is the first layer. Each layer is scanned, and leads to further ones: the same text with its URL or
+Unicode escapes decoded in place, and what its base64 runs hold, inflated if compressed. This goes on until nothing
+new turns up. Each layer knows from which part of the one around it a character came, so a find in a deep layer has a
+span in the text.
+
+Only ASCII characters matter in a secret. So bytes are read as Latin-1, which fits any data and keeps their places.
 """
 
 from __future__ import annotations
 
 import binascii
+import hashlib
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,27 +33,32 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-_URL = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
-_URL_PART = re.compile(r"(?:%[0-9A-Fa-f]{2})+|.", re.S)
-_ESCAPED = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
-_ESCAPED_PART = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|.", re.S)
+_ESCAPES = (re.compile(r"%([0-9A-Fa-f]{2})"), re.compile(r"\\(u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})"))
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# The next line of wrapped base64, which has no other words.
+_NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]++(?:={1,2}|(?![ \t]+\S)))")
 
-# A compressed layer is read up to this size, which guards a task's memory against decompression bombs.
-MAX_INFLATED = 1 << 26
+# Compressed data is scanned in chunks of this size, so that it never has to fit in memory. Each shares half of its
+# bytes with the next one: what is encoded in there is whole in one of them, up to half this size.
+CHUNK = 1 << 26
+_STEP = 1 << 16
 
 
 class Layer(NamedTuple):
-    """A decoded text; characters k came from starts[k]:ends[k] of the document."""
+    """A decoded text; place turns a start and end in it into those in the layer around it."""
 
     text: str
-    starts: list[int] | range
-    ends: list[int] | range
-    depth: int
+    depth: int = 0
+    outer: Layer | None = None
+    place: Callable[[int, int], tuple[int, int]] | None = None
 
-    def part(self, text: str, spans: list[tuple[int, int]]) -> Layer:
-        """A layer decoded from this one; spans say where in this one each character stood."""
-        return Layer(text, [self.starts[a] for a, _ in spans], [self.ends[b - 1] for _, b in spans], self.depth + 1)
+    def origin(self, start: int, end: int) -> tuple[int, int]:
+        """Where a part of this text came from in the document."""
+        layer = self
+        while layer.outer:
+            start, end = layer.place(start, end)
+            layer = layer.outer
+        return start, end
 
 
 def scan(text: str) -> Iterator[tuple[str, int, int]]:
@@ -60,67 +72,120 @@ def scan(text: str) -> Iterator[tuple[str, int, int]]:
             yield kind, found.start(), found.end()
 
 
-def _unquoted(layer: Layer) -> Iterator[Layer]:
-    for run in _URL.finditer(layer.text) if "%" in layer.text else ():
-        text, spans = "", []
-        for part in _URL_PART.finditer(layer.text, run.start(), run.end()):
-            decoded = part[0]
-            if len(decoded) > 2:
-                decoded = bytes.fromhex(decoded.replace("%", "")).decode("utf-8", "replace")
-            wide = len(decoded) * 3 == len(part[0])  # then each escape is one character
-            for k in range(len(decoded)):
-                at = part.start() + 3 * k if wide else part.start()
-                spans.append((at, at + 3 if wide else part.end()))
-            text += decoded
-        yield layer.part(text, spans)
-
-
-def _unescaped(layer: Layer) -> Iterator[Layer]:
-    for run in _ESCAPED.finditer(layer.text) if "\\" in layer.text else ():
-        parts = list(_ESCAPED_PART.finditer(layer.text, run.start(), run.end()))
-        text = "".join(chr(int(p[1] or p[2], 16)) if p[1] or p[2] else p[0] for p in parts)
-        yield layer.part(text, [p.span() for p in parts])
-
-
-def _inflated(data: bytes) -> bytes:
-    """What is inside compressed data, or the data itself."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+def _unescaped(layer: Layer, escape: re.Pattern) -> Iterator[Layer]:
+    """The whole text with its escapes decoded in place, each to one character."""
+    pieces, decoded, encoded = [], [0], [0]  # the last two: lengths up to the end of each escape
+    for part in escape.finditer(layer.text):
+        pieces += layer.text[encoded[-1] : part.start()], chr(int(part[1].lstrip("ux"), 16))
+        decoded.append(decoded[-1] + part.start() - encoded[-1] + 1)
+        encoded.append(part.end())
+
+    def before(length: int) -> int:
+        k = bisect_right(decoded, length) - 1
+        return encoded[k] + length - decoded[k]
+
+    if pieces:
+        text = "".join([*pieces, layer.text[encoded[-1] :]])
+        yield Layer(text, layer.depth + 1, layer, lambda start, end: (before(start), before(end)))
+
+
+def _inflated(data: bytes) -> Iterator[bytes]:
+    """What is inside compressed data, as overlapping chunks; nothing if it is not compressed."""
+    chunk, new, at, part, stream = bytearray(), 0, 0, b"", None
+    while True:
+        if stream is None or stream.eof:  # several streams may follow each other
+            at -= len(stream.unused_data) if stream else 0
+            if data[at : at + 2] != b"\x1f\x8b" and data[at : at + 1] != b"\x78":
+                break
+            part, stream = b"", zlib.decompressobj(wbits=47)
+        if not part:
+            part = data[at : at + _STEP]
+            at += len(part)
+        ended = not part
         try:
-            return zlib.decompressobj(wbits=47).decompress(data, MAX_INFLATED)
+            out = stream.decompress(part, _STEP)
         except zlib.error:
-            pass
-    return data
+            break
+        if ended and not out:
+            break
+        part = stream.unconsumed_tail
+        chunk += out
+        new += len(out)
+        if len(chunk) >= CHUNK:
+            yield bytes(chunk)
+            del chunk[: CHUNK // 2]
+            new = 0
+    if new:
+        yield bytes(chunk)
+
+
+def _encoded(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Spans of what may be base64: each run by itself, and the lines of wrapped runs together.
+
+    Wrapped lines are equally long, but the last one may be shorter, and the first one if other text precedes it.
+    """
+    joined = 0
+    for run in _BASE64.finditer(text):
+        yield [run.span()]
+        if run.start() < joined:
+            continue
+        lines, width = [run.span()], len(run[0])
+        while text[lines[-1][1] - 1] != "=" and (line := _NEXT_LINE.match(text, lines[-1][1])):
+            length = len(line[1])
+            if len(lines) == 1:
+                width = max(width, length)
+            if length > width:
+                break
+            lines.append(line.span(1))
+            if length < width:
+                break
+        if len(lines) > 1:
+            yield lines
+        if len(run[0]) == width:
+            joined = max(end for start, end in lines if end - start == width)
+
+
+def _in_lines(lines: list[tuple[int, int]], firsts: list[int], start: int, end: int) -> tuple[int, int]:
+    """The span of the lines that hold bytes start:end; firsts has the number of letters before each line."""
+    first, last = (bisect_right(firsts, letter) - 1 for letter in (start * 4 // 3, (end - 1) * 4 // 3 + 1))
+    return lines[first][0], lines[last][1]
 
 
 def _unpacked(layer: Layer) -> Iterator[Layer]:
-    for run in _BASE64.finditer(layer.text):
-        letters = run[0].rstrip("=").replace("-", "+").replace("_", "/")
+    for lines in _encoded(layer.text):
+        letters = "".join(layer.text[start:end] for start, end in lines)
+        letters = letters.rstrip("=").replace("-", "+").replace("_", "/")
         if len(letters) % 4 == 1:
             letters = letters[:-1]
-        data = _inflated(binascii.a2b_base64(letters + "=" * (-len(letters) % 4)))
-        try:
-            text = data.decode("utf-8")
-        except UnicodeDecodeError:
-            continue
-        if text and text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable():
-            yield layer.part(text, [run.span()] * len(text))
+        data = binascii.a2b_base64(letters + "=" * (-len(letters) % 4))
+        compressed = False
+        for chunk in _inflated(data):
+            compressed = True
+            whole = lines[0][0], lines[-1][1]
+            yield Layer(chunk.decode("latin-1"), layer.depth + 1, layer, lambda *_, whole=whole: whole)
+        if not compressed:
+            firsts = [0, *accumulate(end - start for start, end in lines[:-1])]
+            yield Layer(data.decode("latin-1"), layer.depth + 1, layer, partial(_in_lines, lines, firsts))
 
 
 def find_in_text(text: str) -> list[tuple[str, int, int, int]]:
     """All secrets of a text: kind, start, end and the number of layers around it (0: none), in order."""
-    work = [Layer(text, range(len(text)), range(1, len(text) + 1), 0)]
-    seen, found = set(), {}
+    work: list[Iterator[Layer]] = [iter([Layer(text)])]  # read one by one, as large data has many chunks
+    seen, found = {}, {}
     while work:
-        layer = work.pop()
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        digest = hashlib.sha256(layer.text.encode("utf-8", "surrogatepass")).digest()
+        place = digest, *layer.origin(0, len(layer.text))
+        if seen.get(place, layer.depth + 1) <= layer.depth:  # else a text that decodes to itself would never end
+            continue
+        seen[place] = layer.depth
         for kind, start, end in scan(layer.text):
-            span = kind, layer.starts[start], layer.ends[end - 1]
+            span = kind, *layer.origin(start, end)
             found[span] = min(layer.depth, found.get(span, layer.depth))
-        for decode in (_unquoted, _unescaped, _unpacked):
-            for inner in decode(layer):
-                place = inner.text, inner.starts[0]
-                if place not in seen:  # else a text that decodes to itself would never end
-                    seen.add(place)
-                    work.append(inner)
+        work.append(chain(_unpacked(layer), *(_unescaped(layer, escape) for escape in _ESCAPES)))
     return sorted(((*span, depth) for span, depth in found.items()), key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
