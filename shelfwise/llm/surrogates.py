@@ -17,36 +17,58 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Given names by script and gender. A name is replaced by another one of its own list.
-GIVEN_NAMES = {
-    "latin female": "Alice Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Eva Hannah Helen"
-    " Isabel Jane Jennifer Julia Karen Laura Linda Lucia Maria Marie Martha Mary Monika Olivia Patricia Rachel"
-    " Sarah Sofia Sophie Susan Ursula",
-    "latin male": "Adam Alexander Andrew Antonio Brian Carlos Charles Christopher Daniel David Edward Felix Frank"
-    " George Hans Henry Jack Jacques James John Joseph Juan Karl Kevin Luis Michael Miguel Paul Peter Pierre Richard"
-    " Robert Stefan Thomas Walter William",
-    "cyrillic female": "Анна Вера Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    "cyrillic male": "Александр Андрей Борис Владимир Дмитрий Иван Михаил Николай Павел Сергей",
-}
-_NAME_LISTS = {name: sorted(names.split()) for names in GIVEN_NAMES.values() for name in names.split()}
-_LETTERS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "0123456789")
+from shelfwise.llm.names import FAMILY_NAMES, GIVEN_NAMES, OTHER_WORDS, SPANISH_NAMES
+
+# A given name is replaced by another one of its own list.
+_NAME_LISTS: dict[str, list[str]] = {}
+for _names_of_kind in GIVEN_NAMES.values():
+    _own = sorted(set(_names_of_kind.split()) - set(_NAME_LISTS))
+    _NAME_LISTS |= dict.fromkeys(_own, _own)
+_LETTERS = (
+    "abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïñòóôõöøùúûüýœ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "0123456789",
+)
 
 # A number may begin at one of these characters; the kinds are tried there in this order.
 _NUMBER_START = re.compile(r"[\d+(]")
+_SPACE = r" (?!\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d))"  # not before an IP address
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _NUMBERS = {
     "ip": rf"(?<![\w.])(?:{_BYTE}\.){{3}}{_BYTE}(?!\w|\.\d)",
     "card": r"(?<![\w.])[3-6]\d{3}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\) ?)"
-    r"\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)"
-    r"|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])",
+    "phone": "|".join((
+        # With a country code: those of fixed length, then any groups of digits.
+        r"(?<![\w+])(?:\+|00)(?:1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+        r"|3[34][ .-]?(?:\(0\)[ .-]?)?\d(?:[ .-]?\d){8})(?!\w)",
+        r"(?<![\w+])(?:\+|00(?=[1-9]\d?\d?[ .(/-]))\d(?:[ ./-]?(?:\(\d{1,5}\)|\d)){4,6}"
+        rf"(?:(?:{_SPACE}|[./-])?\d){{0,10}}(?!\w|\.\d)",
+        # With an area code in brackets.
+        r"(?<![\w+])\(\d{2,5}\)[ /]?\d{1,8}(?:[ .-]?\d{2,4}){1,4}(?!\w|\.\d)",
+        # As written within North America, France, Germany and Britain, and Spain.
+        r"(?<![\w.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])",
+        r"(?<![\w.,-])0[1-9](?:[ .-]?\d\d){4}(?![\w-]|[.,]\d)",
+        rf"(?<![\w.,-])0[1-9]\d{{1,3}}(?: ?[/-] ?| )\d(?:(?:{_SPACE}|-)?\d){{4,8}}(?![\w-]|[.,]\d)",
+        r"(?<![\w.,-])(?:[6-9]\d\d(?:(?: (?!000)\d{3}){2}|(?:[ .-]\d\d){3})|9\d \d{3} \d\d \d\d)"
+        r"(?![\w-]|[.,]\d| \d{3}(?!\w|\.\d))",
+    )),
 }
 _NUMBER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _NUMBERS.items()))
 _USER = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _DOMAIN = re.compile(r"(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
-_GIVEN = re.compile(r"[A-ZА-Я][a-zа-я]+(?= [A-ZА-Я][a-zа-я])")
-_FAMILY = re.compile(r" ([A-ZА-Я][a-zа-я]+)")
+
+_CAPITALS = "".join(c for c in map(chr, range(0x2000)) if c.isupper())
+_WORD = rf"[{_CAPITALS}](?:['’]?[^\W\d_])+(?:-[{_CAPITALS}][^\W\d_]+)*"
+_GAP = r"(?:[ \xa0]|\r?\n)"
+# What may stand between two parts of a name: initials and words as in "van der" and "de la".
+_LINK = rf"(?:{_GAP}[{_CAPITALS}]\.)*(?:{_GAP}(?:af|da|de|del|den|der|di|dos|du|el|la|las|le|los|ten|van|von|y|zu|zum|zur))*"
+_CAPITALIZED = re.compile(rf"\b{_WORD}(?:{_LINK}{_GAP}{_WORD})+")
+_PART = re.compile(_WORD)
+_INTRODUCED = re.compile(
+    r"\b(?:(?:Mr|Mrs|Ms|Mx|Dr|Prof|Sr|Sra|Srta|Mme|Mlle)\b\.?|M\.|Miss|Professor|Herrn?|Frau|Monsieur|Madame|Mademoiselle"
+    r"|Señora?|Señorita|Don|Doña|[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]on nom est"
+    r"|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут|(?:[Nn]ame|[Nn]om|[Nn]ombre|[Aa]uthor|[Aa]uteur|[Aa]utora?|Autorin):)"
+    rf"{_GAP}(?:(?:Dr|Prof)\.?{_GAP})*({_WORD}(?:{_LINK} {_WORD}){{0,2}})"
+)
 
 
 def permute(values: list[int], sizes: list[int], key: bytes, use: str) -> list[int]:
@@ -135,12 +157,15 @@ def _card(value: str, key: bytes) -> str:
 
 
 def _phone(value: str, key: bytes) -> str:
-    country = re.match(r"\+\d{1,3}(?=\D)|", value)[0]
+    # The country code, or the 0 that stands for it within a country, stays.
+    country = re.match(r"(?:\+|00)\d{1,3}(?=\D)(?:\D?\(0\))?|0|", value)[0]
     digits = re.sub(r"\D", "", value[len(country) :])
     return country + _digits_in(value[len(country) :], _characters(digits, key, "phone"))
 
 
 def _name(value: str, key: bytes) -> str:
+    if "-" in value:
+        return "-".join(_name(part, key) for part in value.split("-"))
     names = _NAME_LISTS.get(value)
     if not names:
         return _characters(value, key, "family")
@@ -179,14 +204,36 @@ def _numbers(text: str) -> Iterator[tuple[str, int, int]]:
         start = _NUMBER_START.search(text, (found or start).end())
 
 
+def _full_name(words: list[str]) -> Iterator[str]:
+    """The words of a capitalized phrase that belong to full names.
+
+    A name begins with a known given name, or ends with a known family name after any word that may be a name.
+    """
+    for k, word in enumerate(words[:-1]):
+        first, after = word.partition("-")[0], words[k + 1 :]
+        if word in OTHER_WORDS or after[0] in OTHER_WORDS:
+            continue
+        if first in _NAME_LISTS:
+            yield from (word, after[0])
+            if len(after) > 1 and after[1] not in OTHER_WORDS and (first in SPANISH_NAMES or after[1] in FAMILY_NAMES):
+                yield after[1]
+        elif after[0].partition("-")[0] in FAMILY_NAMES:
+            yield from (word, after[0])
+
+
 def _names(text: str) -> Iterator[tuple[str, int, int]]:
-    """Full names, and the other places where either part of one stands."""
+    """Full names, names after a title or an introduction, and the other places where a part of one stands."""
     parts = set()
-    for given in _GIVEN.finditer(text):
-        if given[0] in _NAME_LISTS:
-            parts |= {given[0], _FAMILY.match(text, given.end())[1]}
+    for phrase in _CAPITALIZED.finditer(text):
+        parts.update(_full_name(_PART.findall(phrase[0])))
+    for name in _INTRODUCED.finditer(text):
+        for word in _PART.findall(name[1]):
+            if word in OTHER_WORDS:
+                break
+            parts.add(word)
     if parts:
-        for found in re.finditer(rf"\b(?:{'|'.join(sorted(parts))})\b", text):
+        longest_first = sorted(parts, key=lambda part: (-len(part), part))
+        for found in re.finditer(rf"\b(?:{'|'.join(map(re.escape, longest_first))})\b", text):
             yield "name", *found.span()
 
 
