@@ -51,13 +51,14 @@ def tenant_directory(tenants: DataFrame, users: DataFrame, role: str | None = No
 
 
 def connection_health(tenants: DataFrame, connections: DataFrame, now: dt.datetime) -> DataFrame:
-    """Per tenant: connected or not, newest connection, token expired and token needing refresh."""
+    """Per tenant: connected or not, newest connection, token expired, and token needing and allowing refresh."""
     nowc = F.lit(now).cast("timestamp")
     newest = last_per(connections, ["tenant_id"], ["connection_id"])
     j = tenants.select("tenant_id").join(newest, "tenant_id", "left")
     connected = F.col("connection_id").isNotNull()
     return j.select(
-        "tenant_id", connected.alias("connected"), "connection_id", "seller_id", "nickname", "expires_at",
+        "tenant_id", connected.alias("connected"), "connection_id", "account_id", "nickname", "expires_at",
+        "has_refresh_token",
         F.when(connected, F.coalesce(F.col("expires_at") < nowc, F.lit(False))).alias("expired"),
         F.when(connected, F.coalesce(F.col("expires_at") <= nowc + F.expr("INTERVAL 2 MINUTES"), F.lit(True)))
         .alias("needs_refresh"))

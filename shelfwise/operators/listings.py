@@ -152,16 +152,17 @@ def listing_cache_diff(listings: DataFrame, envelopes: DataFrame, now: dt.dateti
                     F.when(both, diffs).otherwise(F.array().cast("array<string>")).alias("changed_fields"))
 
 
-def discover_item_ids(pages: DataFrame) -> DataFrame:
+def discover_item_ids(calls: DataFrame) -> DataFrame:
     """Distinct listing ids per tenant from paged search results, in first-seen order.
 
-    ``pages`` holds (tenant_id, offset, results); an id's position is the
-    page offset plus its index in the page, and the first occurrence wins.
+    An id's position is the page offset plus its index in the page, and the
+    first occurrence wins, in whatever order the pages were fetched.
     """
-    flat = pages.select("tenant_id", "offset", F.posexplode("results").alias("pos", "item_id"))
+    pages = calls.where(F.col("kind") == "items")
+    flat = pages.select("tenant_id", "page_offset", F.posexplode("items").alias("pos", "item_id"))
     return (flat.where(F.col("item_id").isNotNull() & (F.col("item_id") != ""))
             .groupBy("tenant_id", "item_id")
-            .agg(F.min(F.col("offset") + F.col("pos")).alias("first_seen"))
+            .agg(F.min(F.col("page_offset").cast("long") + F.col("pos")).alias("first_seen"))
             .orderBy("tenant_id", "first_seen", "item_id"))
 
 

@@ -227,18 +227,19 @@ def deplete_by_node(stock: DataFrame, warehouses: DataFrame, demand: DataFrame,
     return deplete_by_store(stock, applied, now), outcomes
 
 
-def sync_warehouses(warehouses: DataFrame, store_pages: DataFrame, now: dt.datetime) -> DataFrame:
-    """Upsert the warehouse list from store pages; never deletes.
+def sync_warehouses(warehouses: DataFrame, calls: DataFrame, now: dt.datetime) -> DataFrame:
+    """Upsert the warehouse list from the fetched store lists; never deletes.
 
-    The last occurrence of a store across pages (seq, position) wins.
+    The last occurrence of a store across calls (call_id, position) wins.
     Updates set node, description, status and ``updated_at``; inserts set
     ``created_at``.
     """
-    flat = store_pages.select("seq", "tenant_id", F.posexplode("results").alias("pos", "s"))
+    fetched = calls.where(F.col("kind") == "stores")
+    flat = fetched.select("call_id", "tenant_id", F.posexplode("stores").alias("pos", "s"))
     latest = last_per(flat.where(F.col("s.id").isNotNull()).select(
-        "tenant_id", "seq", "pos", F.col("s.id").alias("store_id"), F.col("s.network_node_id").alias("network_node_id"),
+        "tenant_id", "call_id", "pos", F.col("s.id").alias("store_id"), F.col("s.network_node_id").alias("network_node_id"),
         F.col("s.description").alias("description"), F.col("s.status").alias("status")),
-        ["tenant_id", "store_id"], ["seq", "pos"])
+        ["tenant_id", "store_id"], ["call_id", "pos"])
     nowc = _ts(now)
     src = latest.select("tenant_id", "store_id", "network_node_id", "description", "status")
     known = warehouses.select("tenant_id", "store_id").distinct().withColumn("_known", F.lit(True))

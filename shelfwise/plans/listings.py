@@ -42,3 +42,7 @@ def sync_fulfillment_stock(spark: SparkSession, tables_dir: str, now: dt.datetim
     t = Tables(spark, tables_dir)
     return ops.sync_fulfillment_stock(t.fulfillment_stock, t.listings, t.listing_envelopes,
                                       run_time(now)).fulfillment_stock
+
+
+def discover_item_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.discover_item_ids(Tables(spark, tables_dir).marketplace_calls)

@@ -56,3 +56,8 @@ def reconciled_stock(spark: SparkSession, tables_dir: str, now: dt.datetime | No
 
 def reconcile_summary(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     return reconciliation(spark, tables_dir, now).summary
+
+
+def sync_warehouses(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ops.sync_warehouses(t.warehouses, t.marketplace_calls, run_time(now))

@@ -40,21 +40,22 @@ TABLE_DDL = {
     "sales_ledger": "tenant_id BIGINT, order_id STRING, item_id STRING, quantity BIGINT",
     "requests": ("seq BIGINT, tenant_id BIGINT, method STRING, path STRING, received_at TIMESTAMP, "
                  "body STRING, file_name STRING, content BINARY"),
+    "users": ("user_id BIGINT, tenant_id BIGINT, name STRING, email STRING, role STRING, active BOOLEAN, "
+              "created_at TIMESTAMP"),
+    "connections": ("connection_id BIGINT, tenant_id BIGINT, account_id STRING, nickname STRING, "
+                    "expires_at TIMESTAMP, has_refresh_token BOOLEAN, updated_at TIMESTAMP"),
+    "runs": ("run_id BIGINT, tenant_id BIGINT, type STRING, status STRING, created_at TIMESTAMP, "
+             "started_at TIMESTAMP, finished_at TIMESTAMP, result_json STRING, error STRING"),
+    "marketplace_calls": (
+        "call_id BIGINT, tenant_id BIGINT, kind STRING, received_at TIMESTAMP, stores ARRAY<STRUCT<id: STRING, "
+        "network_node_id: STRING, description: STRING, status: STRING>>, page_offset INT, items ARRAY<STRING>, "
+        "request_seq BIGINT, item_id STRING, http_status INT, error STRING"),
     # State the jobs write themselves.
     "sales_cursor": "tenant_id BIGINT, last_run TIMESTAMP",
     "reconciliation_log": (
         "tenant_id BIGINT, seller_sku STRING, store_id STRING, position INT, item_id STRING, "
         "user_product_id STRING, remote_quantity BIGINT, local_quantity BIGINT, difference BIGINT, "
         "created_at TIMESTAMP"),
-    "users": ("user_id BIGINT, tenant_id BIGINT, name STRING, email STRING, role STRING, active BOOLEAN, "
-              "created_at TIMESTAMP"),
-    "connections": ("connection_id BIGINT, tenant_id BIGINT, seller_id STRING, nickname STRING, "
-                    "expires_at TIMESTAMP, updated_at TIMESTAMP"),
-    "runs": ("run_id BIGINT, tenant_id BIGINT, type STRING, status STRING, created_at TIMESTAMP, "
-             "started_at TIMESTAMP, finished_at TIMESTAMP, result_json STRING, error STRING"),
-    "store_pages": ("seq BIGINT, tenant_id BIGINT, results ARRAY<STRUCT<id: STRING, network_node_id: STRING, "
-                    "description: STRING, status: STRING>>"),
-    "item_pages": "tenant_id BIGINT, offset BIGINT, results ARRAY<STRING>",
 }
 
 
