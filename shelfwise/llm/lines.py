@@ -1,8 +1,8 @@
 """Removal of line runs that an earlier document, or an earlier place in the same one, already holds.
 
-Winnowing over line hashes: windows around every line select their smallest line hash as fingerprint, so that
-any two copies of a run share it. Positions join on the fingerprint and the window's content. The windows that
-start and that end at each line extend a match both ways, up to the first and last line that agree.
+Every line starts one window and ends another. Windows join on their smallest line hash and a hash of all their lines,
+so any two copies of a run share all windows inside it. Together these cover the run from the first to the last line
+that agrees.
 """
 
 from __future__ import annotations
