@@ -60,12 +60,14 @@ _CAPITALS = "".join(c for c in map(chr, range(0x2000)) if c.isupper())
 _WORD = rf"[{_CAPITALS}](?:['’]?[^\W\d_])+(?:-[{_CAPITALS}][^\W\d_]+)*"
 _GAP = r"(?:[ \xa0]|\r?\n)"
 # What may stand between two parts of a name: initials and words as in "van der" and "de la".
-_LINK = rf"(?:{_GAP}[{_CAPITALS}]\.)*(?:{_GAP}(?:af|da|de|del|den|der|di|dos|du|el|la|las|le|los|ten|van|von|y|zu|zum|zur))*"
+_LINK = rf"(?:{_GAP}[{_CAPITALS}]\.)*" + (
+    rf"(?:{_GAP}(?:af|da|de|del|den|der|di|dos|du|el|la|las|le|los|ten|van|von|y|zu|zum|zur))*"
+)
 _CAPITALIZED = re.compile(rf"\b{_WORD}(?:{_LINK}{_GAP}{_WORD})+")
 _PART = re.compile(_WORD)
 _INTRODUCED = re.compile(
-    r"\b(?:(?:Mr|Mrs|Ms|Mx|Dr|Prof|Sr|Sra|Srta|Mme|Mlle)\b\.?|M\.|Miss|Professor|Herrn?|Frau|Monsieur|Madame|Mademoiselle"
-    r"|Señora?|Señorita|Don|Doña|[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]on nom est"
+    r"\b(?:(?:Mr|Mrs|Ms|Mx|Dr|Prof|Sr|Sra|Srta|Mme|Mlle)\b\.?|M\.|Miss|Professor|Herrn?|Frau|Monsieur|Madame"
+    r"|Mademoiselle|Señora?|Señorita|Don|Doña|[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]on nom est"
     r"|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут|(?:[Nn]ame|[Nn]om|[Nn]ombre|[Aa]uthor|[Aa]uteur|[Aa]utora?|Autorin):)"
     rf"{_GAP}(?:(?:Dr|Prof)\.?{_GAP})*({_WORD}(?:{_LINK} {_WORD}){{0,2}})"
 )
