@@ -7,10 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import lines, mixing, neardup, packing, quality, repeats, secrets, surrogates, tokenfiles, topk
+from shelfwise.llm import (
+    divergence, lines, mixing, neardup, packing, quality, repeats, secrets, surrogates, tokenfiles, topk, urlfilter,
+)
 from shelfwise.session import checkpoint_root
 
 
+# Which pages may enter a corpus, by host and beginning of the path.
+URL_RULES = [
+    ("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
+
+
 def read(spark: SparkSession, tables_dir: str, table: str = "documents") -> DataFrame:
     """A table of the folder, in a session that has a checkpoint folder."""
     checkpoint_root(spark)
@@ -81,3 +90,15 @@ def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> Dat
     """
     key = spark.conf.get("spark.shelfwise.surrogateKey", None) or os.urandom(32).hex()
     return surrogates.replace_personal_data(read(spark, tables_dir), key.encode())
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages the URL rules allow."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    judged = urlfilter.judge_urls(read(spark, tables_dir, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each language's sources differ in their words, and by which words."""
+    return divergence.compare_sources(read(spark, tables_dir).select("text", "lang", "source"))
