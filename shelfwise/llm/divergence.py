@@ -29,7 +29,7 @@ PART = 1 << 24
 WIDTHS = (8, 16)
 
 # Shares are whole numbers of this part.
-SCALE = 1_000_000_000
+SCALE = 1000**3
 
 # Sources that a task compares with all others at a time.
 SOURCES = 1024
@@ -119,11 +119,16 @@ def frequent_terms(counted: DataFrame, least: int) -> DataFrame:
 
 
 def _share(count: Column | str, total: str, terms: str) -> Column:
-    """1 + floor(SCALE * (count + 1) / (total + terms)), exact for any count."""
-    count = F.coalesce(count, F.lit(0)).cast("decimal(19,0)")
-    above = (count + 1) * F.lit(SCALE).cast("decimal(10,0)")
-    below = (F.col(total) + F.col(terms)).cast("decimal(20,0)")
-    return F.floor(1 + F.call_function("div", above, below)).cast("long")
+    """1 + floor(SCALE * (count + 1) / (total + terms)), by long division in steps of 1000.
+
+    It is exact for totals up to 9 * 10**15, beyond which Spark reports an overflow.
+    """
+    below = F.col(total) + F.col(terms)
+    rest = F.coalesce(count, F.lit(0)).cast("long") + 1
+    share, rest = F.call_function("div", rest, below), rest % below
+    for _ in range(3):
+        share, rest = share * 1000 + F.call_function("div", rest * 1000, below), rest * 1000 % below
+    return share + 1
 
 
 def _excess(p: str, q: str) -> Column:
