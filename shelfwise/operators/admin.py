@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.rank import last_per
+from shelfwise.functions.sqltext import ts_sql
 from shelfwise.functions.text import strip
+from shelfwise.plans.clock import DEFAULT_RUN_TIME
 
 # Keys of each run type's result JSON, as typed columns of run_results.
 RUN_RESULT_SCHEMA = (
@@ -77,3 +79,57 @@ def run_results(runs: DataFrame) -> DataFrame:
     parsed = F.from_json("result_json", RUN_RESULT_SCHEMA)
     return runs.select("run_id", "tenant_id", "type", "status", "created_at", "started_at", "finished_at", "error",
                        parsed.alias("result")).select("*", "result.*").drop("result")
+
+
+def tenant_readiness(tenants: DataFrame, users: DataFrame, connections: DataFrame, runs: DataFrame,
+                     now: dt.datetime) -> DataFrame:
+    """Per tenant, what keeps the night's jobs from serving it, run types that last failed, and the last sales run.
+
+    Problems, in order: inactive; no_user (none is active); not_connected; token_lost (the newest connection's token
+    expires within 2 minutes or at an unknown time, and can't be refreshed).
+    """
+    soon = F.lit(now + dt.timedelta(minutes=2)).cast("timestamp")
+    staffed = users.groupBy("tenant_id").agg(F.bool_or(F.coalesce("active", F.lit(False))).alias("_staffed"))
+    newest = connections.groupBy("tenant_id").agg(
+        F.max_by(F.struct("expires_at", "has_refresh_token"), "connection_id").alias("_newest"))
+    ended = runs.where(F.col("status").isin("SUCESSO", "ERRO") & F.col("finished_at").isNotNull())
+    sold = F.when((F.col("type") == "PROCESSAR_VENDAS") & (F.col("status") == "SUCESSO"), F.col("finished_at"))
+    by_type = ended.groupBy("tenant_id", "type").agg(
+        F.max_by("status", F.struct("finished_at", "run_id")).alias("_last"), F.max(sold).alias("_sold"))
+    history = by_type.groupBy("tenant_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("_last") == "ERRO", F.col("type")))).alias("_failing"),
+        F.max("_sold").alias("last_sales_run"))
+    lost = (F.coalesce(F.col("_newest.expires_at") <= soon, F.lit(True))
+            & ~F.coalesce("_newest.has_refresh_token", F.lit(False)))
+    problems = F.array_compact(F.array(
+        F.when(~F.coalesce("active", F.lit(False)), "inactive"),
+        F.when(~F.coalesce("_staffed", F.lit(False)), "no_user"),
+        F.when(F.col("_newest").isNull(), "not_connected").when(lost, "token_lost")))
+    found = tenants.select("tenant_id", "active")
+    for more in (staffed, newest, history):
+        found = found.join(more, "tenant_id", "left")
+    none = F.array().cast("array<string>")
+    return found.select("tenant_id", problems.alias("problems"), F.coalesce("_failing", none).alias("failing_types"),
+                        "last_sales_run")
+
+
+TENANT_READINESS_SQL = f"""
+WITH last AS (
+    SELECT *, row_number() OVER (PARTITION BY tenant_id, type ORDER BY finished_at DESC, run_id DESC) AS rn
+    FROM runs WHERE status IN ('SUCESSO', 'ERRO') AND finished_at IS NOT NULL
+),
+con AS (SELECT *, row_number() OVER (PARTITION BY tenant_id ORDER BY connection_id DESC) AS rn FROM connections)
+SELECT t.tenant_id,
+       list_filter([
+           CASE WHEN NOT t.active THEN 'inactive' END,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM users u WHERE u.tenant_id = t.tenant_id AND u.active) THEN 'no_user' END,
+           CASE WHEN c.tenant_id IS NULL THEN 'not_connected'
+                WHEN (c.expires_at IS NULL OR c.expires_at <= {ts_sql(DEFAULT_RUN_TIME)} + INTERVAL 2 MINUTE)
+                     AND NOT COALESCE(c.has_refresh_token, false) THEN 'token_lost' END
+       ], lambda x: x IS NOT NULL) AS problems,
+       COALESCE((SELECT list(l.type ORDER BY l.type) FROM last l
+                 WHERE l.tenant_id = t.tenant_id AND l.rn = 1 AND l.status = 'ERRO'), []) AS failing_types,
+       (SELECT max(r.finished_at) FROM runs r WHERE r.tenant_id = t.tenant_id AND r.type = 'PROCESSAR_VENDAS'
+        AND r.status = 'SUCESSO') AS last_sales_run
+FROM tenants t LEFT JOIN con c ON c.tenant_id = t.tenant_id AND c.rn = 1
+"""

@@ -166,6 +166,41 @@ def discover_item_ids(calls: DataFrame) -> DataFrame:
             .orderBy("tenant_id", "first_seen", "item_id"))
 
 
+class FetchGaps(NamedTuple):
+    missing: DataFrame  # listings that the search names but no usable document brought
+    tenants: DataFrame  # per tenant with a search: named and missing listings, and whether the fetch is complete
+
+
+def listing_fetch_gaps(calls: DataFrame, envelopes: DataFrame, listings: DataFrame, links: DataFrame) -> FetchGaps:
+    """Listings that a cache refresh would drop because their fetch failed, and whether they are cached or linked."""
+    key = ["tenant_id", "item_id"]
+    named = calls.where(F.col("kind") == "items").select("tenant_id", F.explode("items").alias("item_id"))
+    named = named.where(F.col("item_id") != "").distinct()
+    brought = envelopes.where(usable(envelopes)).select("tenant_id", F.col("body.id").alias("item_id")).distinct()
+    checked = named.join(brought.withColumn("_brought", F.lit(True)), key, "left")
+    missing = checked.where(F.col("_brought").isNull()).select(*key)
+    for flag, table in (("cached", listings), ("linked", links)):
+        known = table.select(*key).distinct().withColumn(flag, F.lit(True))
+        missing = missing.join(known, key, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
+    tenants = checked.groupBy("tenant_id").agg(
+        F.count(F.lit(1)).alias("named"), F.count_if(F.col("_brought").isNull()).alias("missing"))
+    return FetchGaps(missing, tenants.withColumn("complete", F.col("missing") == 0))
+
+
+LISTING_FETCH_GAPS_SQL = f"""
+WITH named AS (
+    SELECT DISTINCT tenant_id, item_id FROM (
+        SELECT tenant_id, unnest(items) AS item_id FROM marketplace_calls WHERE kind = 'items'
+    ) WHERE item_id <> ''
+)
+SELECT n.tenant_id, n.item_id,
+       EXISTS (SELECT 1 FROM listings c WHERE c.tenant_id = n.tenant_id AND c.item_id = n.item_id) AS cached,
+       EXISTS (SELECT 1 FROM links l WHERE l.tenant_id = n.tenant_id AND l.item_id = n.item_id) AS linked
+FROM named n
+WHERE NOT EXISTS (SELECT 1 FROM ({UNWRAP_ITEMS_SQL}) u WHERE u.tenant_id = n.tenant_id AND u.item_id = n.item_id)
+"""
+
+
 class FulfillmentSync(NamedTuple):
     fulfillment_stock: DataFrame
     report: DataFrame

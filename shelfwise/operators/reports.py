@@ -7,10 +7,13 @@ carries the tenant so equal codes of different sellers never meet.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.catalog import SKU_SALES_TOTALS_SQL, sku_sales_totals
+from shelfwise.operators.sales import DAILY_ITEM_SALES_SQL
 
 REPLENISHMENT_SQL = f"""
 WITH totals AS ({SKU_SALES_TOTALS_SQL}),
@@ -185,3 +188,44 @@ def listing_stock_report(listings: DataFrame, fulfillment: DataFrame, links: Dat
                      (fs + ws).alias("total_stock"), "sku",
                      F.when(F.col("sku").isNotNull(), "DESVINCULAR").otherwise("VINCULAR").alias("action"))
             .orderBy("title", "item_id"))
+
+
+# Days of past sales that a reorder is to last for.
+REORDER_DAYS = 30
+
+
+def reorder_quantities(report: DataFrame, links: DataFrame, daily_sales: DataFrame, today: dt.date) -> DataFrame:
+    """How much of each SKU to reorder, and how many days its balance lasts at the pace of the last 30 days.
+
+    report: the reorder report. daily_sales: units per listing and day; the days before `today` count, those without
+    sales included. An order lifts the balance to the minimum stock plus another 30 days of such sales.
+    """
+    day = F.col("day")
+    recent = daily_sales.where((day >= F.lit(today - dt.timedelta(days=REORDER_DAYS))) & (day < F.lit(today)))
+    units = (recent.groupBy("tenant_id", "item_id").agg(F.sum("units").alias("units"))
+             .join(links.select("tenant_id", "item_id", "sku_id"), ["tenant_id", "item_id"])
+             .groupBy("tenant_id", "sku_id").agg(F.sum("units").alias("_sold")))
+    sold = F.col("sold_30_days")
+    pace = sold / F.lit(float(REORDER_DAYS))
+    return (report.join(units, ["tenant_id", "sku_id"], "left")
+            .withColumn("sold_30_days", F.coalesce("_sold", F.lit(0)).cast("bigint"))
+            .select("tenant_id", "sku_id", "code", "balance", "min_stock", "status", "sold_30_days",
+                    F.when(sold > 0, F.greatest("balance", F.lit(0)) / pace).alias("days_left"),
+                    F.greatest(F.col("min_stock") + sold - F.col("balance"), F.lit(0)).alias("order_units")))
+
+
+REORDER_QUANTITIES_SQL = f"""
+WITH recent AS (
+    SELECT l.tenant_id, l.sku_id, SUM(d.units) AS units
+    FROM ({DAILY_ITEM_SALES_SQL}) d JOIN links l ON l.tenant_id = d.tenant_id AND l.item_id = d.item_id
+    WHERE d.day BETWEEN DATE '2026-12-02' AND DATE '2026-12-31' GROUP BY 1, 2
+),
+r AS (
+    SELECT p.*, CAST(COALESCE(s.units, 0) AS BIGINT) AS n
+    FROM ({REPLENISHMENT_SQL}) p LEFT JOIN recent s ON s.tenant_id = p.tenant_id AND s.sku_id = p.sku_id
+)
+SELECT tenant_id, sku_id, code, balance, min_stock, status, n AS sold_30_days,
+       CASE WHEN n > 0 THEN greatest(balance, 0) / (n / 30.0::DOUBLE) END AS days_left,
+       greatest(min_stock + n - balance, 0) AS order_units
+FROM r
+"""

@@ -255,6 +255,58 @@ def sync_warehouses(warehouses: DataFrame, calls: DataFrame, now: dt.datetime) -
     return kept.unionByName(updated.select(*cols)).unionByName(inserted)
 
 
+def closed_store_stock(tenants: DataFrame, stock: DataFrame, calls: DataFrame) -> DataFrame:
+    """Stock at stores that the tenant's latest store list doesn't show as active, and the SKUs that sell from them.
+
+    Sales draw from a SKU's first store in text order, whatever its status. Tenants without a store list are left out.
+    """
+    store = ["tenant_id", "store_id"]
+    latest = (calls.where(F.col("kind") == "stores").groupBy("tenant_id")
+              .agg(F.max_by(F.struct("stores"), "call_id")["stores"].alias("stores")))
+    listed = (latest.select("tenant_id", F.posexplode("stores").alias("pos", "s"))
+              .groupBy("tenant_id", F.col("s.id").alias("store_id")).agg(F.max_by(F.struct("s.status"), "pos").alias("_last")))
+    first = (stock.where(F.col("seller_sku").isNotNull()).groupBy("tenant_id", "seller_sku")
+             .agg(F.min("store_id").alias("store_id")).groupBy(*store).agg(F.count(F.lit(1)).alias("_selling")))
+    multi = F.coalesce("multi_warehouse", F.lit(False))
+    held = (stock.groupBy(*store).agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
+            .join(latest.select("tenant_id"), "tenant_id", "left_semi")
+            .join(listed, store, "left").join(first, store, "left")
+            .join(tenants.select("tenant_id", "multi_warehouse"), "tenant_id", "left"))
+    return held.where(~F.coalesce(F.col("_last.status") == "active", F.lit(False))).select(
+        *store, F.col("_last").isNotNull().alias("listed"), F.col("_last.status").alias("remote_status"), "units",
+        F.when(multi, F.coalesce("_selling", F.lit(0))).otherwise(0).cast("bigint").alias("selling_skus"))
+
+
+CLOSED_STORE_STOCK_SQL = """
+WITH list AS (
+    SELECT tenant_id, stores FROM marketplace_calls c WHERE kind = 'stores'
+      AND call_id = (SELECT max(call_id) FROM marketplace_calls x WHERE x.kind = 'stores' AND x.tenant_id = c.tenant_id)
+),
+listed AS (
+    SELECT l.tenant_id, t.u.id AS store_id, t.u.status AS status,
+           row_number() OVER (PARTITION BY l.tenant_id, t.u.id ORDER BY t.ord DESC) AS rn
+    FROM list l, unnest(l.stores) WITH ORDINALITY AS t(u, ord)
+),
+selling AS (
+    SELECT tenant_id, store_id, COUNT(*) AS n FROM (
+        SELECT tenant_id, seller_sku, min(store_id) AS store_id FROM warehouse_stock
+        WHERE seller_sku IS NOT NULL GROUP BY 1, 2
+    ) GROUP BY 1, 2
+),
+held AS (
+    SELECT tenant_id, store_id, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units FROM warehouse_stock GROUP BY 1, 2
+)
+SELECT h.tenant_id, h.store_id, r.rn IS NOT NULL AS listed, r.status AS remote_status, h.units,
+       CAST(CASE WHEN t.multi_warehouse THEN COALESCE(s.n, 0) ELSE 0 END AS BIGINT) AS selling_skus
+FROM held h
+JOIN list l ON l.tenant_id = h.tenant_id
+LEFT JOIN listed r ON r.tenant_id = h.tenant_id AND r.store_id = h.store_id AND r.rn = 1
+LEFT JOIN selling s ON s.tenant_id = h.tenant_id AND s.store_id = h.store_id
+LEFT JOIN tenants t ON t.tenant_id = h.tenant_id
+WHERE r.status IS DISTINCT FROM 'active'
+"""
+
+
 _NOW_SQL = ts_sql(DEFAULT_RUN_TIME)
 
 

@@ -32,3 +32,8 @@ def last_successful_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.run_results(Tables(spark, tables_dir).runs)
+
+
+def tenant_readiness(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ops.tenant_readiness(t.tenants, t.users, t.connections, t.runs, run_time(now))

@@ -1,15 +1,15 @@
 """Catalog, link and request-log jobs over a table folder.
 
-Query helpers take ``(spark, tables_dir)``; ``run_*`` jobs also write the
-changed tables to an output folder.
+All take ``(spark, tables_dir)`` and return what a job would report; ``plans/runs.py`` writes the changed tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import commands, imports, links, quality, requests, status
-from shelfwise.sources.tables import Tables, write_table
+from shelfwise.operators import commands, imports, links, quality, replay, requests, status
+from shelfwise.session import checkpoint_root
+from shelfwise.sources.tables import Tables
 
 
 def _cmds(t: Tables) -> DataFrame:
@@ -91,45 +91,16 @@ def status_sync_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status.status_sync_summary(plan_listing_status(spark, tables_dir))
 
 
-def run_catalog_requests(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Apply each request kind of the log to the tables it changes and write the results.
-
-    Every kind is applied against the tables at the start of the run; the
-    outcomes of each kind and the tables it changes are written to
-    ``out_dir``: ``skus_after_<kind>``, ``links_after_<kind>``,
-    ``warehouse_stock`` and the stock ``outbox``.
-    """
-    t = Tables(spark, tables_dir)
-    cmds = _cmds(t)
-    created = commands.create_skus(cmds, t.skus, t.links, t.listings)
-    patched = commands.patch_skus(cmds, t.skus)
-    minimum = commands.set_min_stock(cmds, t.skus)
-    retired = commands.retire_skus(cmds, t.skus, t.links)
-    linked = commands.link_items(cmds, t.skus, t.links)
-    unlinked = commands.unlink_items(cmds, t.links)
-    stock = commands.set_warehouse_stock(cmds, t.warehouse_stock, t.warehouses)
-    plans = status.plan_listing_status(cmds, t.tenants, t.skus, t.links)
-    out = {
-        "create_outcomes": write_table(created.outcomes, out_dir, "create_outcomes"),
-        "skus_after_create": write_table(created.skus, out_dir, "skus_after_create"),
-        "links_after_create": write_table(t.links.unionByName(created.new_links), out_dir, "links_after_create"),
-        "patch_outcomes": write_table(patched.outcomes, out_dir, "patch_outcomes"),
-        "skus_after_patch": write_table(patched.skus, out_dir, "skus_after_patch"),
-        "min_stock_outcomes": write_table(minimum.outcomes, out_dir, "min_stock_outcomes"),
-        "skus_after_min_stock": write_table(minimum.skus, out_dir, "skus_after_min_stock"),
-        "retire_outcomes": write_table(retired.outcomes, out_dir, "retire_outcomes"),
-        "skus_after_retire": write_table(retired.skus, out_dir, "skus_after_retire"),
-        "link_outcomes": write_table(linked.outcomes, out_dir, "link_outcomes"),
-        "links_after_link": write_table(linked.links, out_dir, "links_after_link"),
-        "unlink_outcomes": write_table(unlinked.outcomes, out_dir, "unlink_outcomes"),
-        "links_after_unlink": write_table(unlinked.links, out_dir, "links_after_unlink"),
-        "stock_outcomes": write_table(stock.outcomes, out_dir, "stock_outcomes"),
-        "warehouse_stock": write_table(stock.stock, out_dir, "warehouse_stock"),
-        "stock_outbox": write_table(stock.outbox, out_dir, "stock_outbox"),
-        "status_plans": write_table(plans.plans, out_dir, "status_plans"),
-        "status_outbox": write_table(plans.outbox, out_dir, "status_outbox"),
-    }
-    return out
+def receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status sync results with marketplace updates enabled: what its answers say about each planned listing."""
+    return status.settle_status_updates(plan_listing_status(spark, tables_dir), Tables(spark, tables_dir).marketplace_calls)
+
+
+def replay_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of every request when the log is applied in order, each kind seeing the others' changes."""
+    t = Tables(spark, tables_dir)
+    checkpoint_root(spark)
+    return replay.replay_requests(_cmds(t), t.skus, t.links, t.listings, t.warehouse_stock, t.warehouses).outcomes
 
 
 def profile_sku_files(spark: SparkSession, tables_dir: str) -> DataFrame:

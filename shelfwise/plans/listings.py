@@ -46,3 +46,8 @@ def sync_fulfillment_stock(spark: SparkSession, tables_dir: str, now: dt.datetim
 
 def discover_item_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.discover_item_ids(Tables(spark, tables_dir).marketplace_calls)
+
+
+def listing_fetch_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ops.listing_fetch_gaps(t.marketplace_calls, t.listing_envelopes, t.listings, t.links).missing

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import catalog, reports
+from shelfwise.operators import catalog, reports, sales
+from shelfwise.plans.clock import run_time
 from shelfwise.sources.tables import Tables
 
 
@@ -31,3 +34,12 @@ def stock_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_stock_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.listing_stock_report(t.listings, t.fulfillment_stock, t.links, t.skus, t.warehouse_stock)
+
+
+def reorder_quantities(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """How much to reorder, from the sales of the 30 days before the run."""
+    t = Tables(spark, tables_dir)
+    now = run_time(now)
+    daily = sales.daily_item_sales(t.order_docs, now)
+    today = now.astimezone(dt.timezone.utc).date()
+    return reports.reorder_quantities(replenishment(spark, tables_dir), t.links, daily, today)

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators import catchup
 from shelfwise.operators import sales as ops
 from shelfwise.plans.clock import run_time
 from shelfwise.sources.tables import Tables
@@ -116,3 +117,14 @@ def top_selling_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_order_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.quarantine_order_docs(Tables(spark, tables_dir).order_docs)
+
+
+# Runs that are made up for: one a day at midnight UTC.
+MISSED_RUNS = [dt.datetime(2026, 12, 8, tzinfo=dt.timezone.utc) + dt.timedelta(days=k) for k in range(34)]
+
+
+def daily_sales_runs(spark: SparkSession, tables_dir: str, run_times: list[dt.datetime] | None = None) -> DataFrame:
+    """Lines that missed daily sales runs record, each with its run and the stock left after it."""
+    t = Tables(spark, tables_dir)
+    return catchup.missed_sales(t.order_docs, t.sales_ledger, t.tenants, t.links, t.skus, t.listings,
+                                t.warehouse_stock, run_times or MISSED_RUNS).lines

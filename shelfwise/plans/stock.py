@@ -61,3 +61,8 @@ def reconcile_summary(spark: SparkSession, tables_dir: str, now: dt.datetime | N
 def sync_warehouses(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ops.sync_warehouses(t.warehouses, t.marketplace_calls, run_time(now))
+
+
+def closed_store_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ops.closed_store_stock(t.tenants, t.warehouse_stock, t.marketplace_calls)

@@ -2,7 +2,8 @@
 
 import pytest
 
-from shelfwise.operators import catalog, links, listings, quality, reports, requests, sales, stock
+from shelfwise.operators import admin, catalog, links, listings, quality, reports, requests, sales, status, stock
+from shelfwise.plans import admin as admin_jobs
 from shelfwise.plans import catalog as catalog_jobs
 from shelfwise.plans import listings as listing_jobs
 from shelfwise.plans import reports as report_jobs
@@ -13,6 +14,11 @@ from shelfwise.testing import compare_with_sql
 
 CASES = [
     (report_jobs.replenishment, reports.REPLENISHMENT_SQL),
+    (report_jobs.reorder_quantities, reports.REORDER_QUANTITIES_SQL),
+    (admin_jobs.tenant_readiness, admin.TENANT_READINESS_SQL),
+    (listing_jobs.listing_fetch_gaps, listings.LISTING_FETCH_GAPS_SQL),
+    (stock_jobs.closed_store_stock, stock.CLOSED_STORE_STOCK_SQL),
+    (catalog_jobs.receipts, status.SETTLED_STATUS_UPDATES_SQL),
     (report_jobs.sku_sales_totals, catalog.SKU_SALES_TOTALS_SQL),
     (report_jobs.active_skus, catalog.ACTIVE_SKUS_SQL),
     (report_jobs.stock_position, reports.STOCK_POSITION_SQL),
