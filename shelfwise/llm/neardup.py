@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.bloom import build_filter, passing
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.words import let, text_words
 
@@ -27,6 +28,9 @@ HASHES = BANDS * ROWS
 BATCH = 32
 MISS = 1e-7
 
+# Most bytes of the filter that picks documents out of the corpus. A fuller one lets more others pass, but loses none.
+FILTER_BYTES = 1 << 24
+
 # Documents of a band that are compared with each other in full at a time.
 BLOCK = 1024
 
@@ -121,6 +125,16 @@ def prune(pairs: DataFrame, threshold: float) -> DataFrame:
     return pairs.mapInArrow(compare, "a long, b long")
 
 
+def sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The shingle sets (doc_id, shingles) of the documents with the given distinct ids.
+
+    A Bloom filter of the ids drops most other documents before their texts are shuffled.
+    """
+    hashed = F.xxhash64("doc_id")
+    wanted = build_filter(ids.select(hashed), ids.count(), 0.01, FILTER_BYTES)
+    return passing(docs, hashed, wanted).join(ids, "doc_id").select("doc_id", shingle_set(F.col("text"), size).alias("shingles"))
+
+
 def verify(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of documents whose shingle sets have at least `percent` of their union in common."""
     signature = nodes.select("id", "signature")
@@ -128,7 +142,7 @@ def verify(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, perce
     signed = signed.join(signature.withColumnsRenamed({"id": "b", "signature": "signature_b"}), "b")
     likely = prune(signed.select("a", "b", "signature_a", "signature_b"), percent / 100).checkpoint()
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(needed, "doc_id").select("doc_id", shingle_set(F.col("text"), size).alias("shingles")).checkpoint()
+    sets = sets_of(docs, needed, size).checkpoint()
     both = likely.join(sets.withColumnsRenamed({"doc_id": "a", "shingles": "left"}), "a")
     both = both.join(sets.withColumnsRenamed({"doc_id": "b", "shingles": "right"}), "b")
     common = F.size(F.array_intersect("left", "right"))
@@ -240,8 +254,7 @@ def link_groups(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> D
     own = F.pmod(F.xxhash64("id"), blocks)
     members = members.join(mixed, "band").select("band", "id", "component", own.alias("own"), blocks.alias("blocks"))
     members = members.checkpoint()
-    sets = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
-    sets = sets.select(F.col("doc_id").alias("id"), shingle_set(F.col("text"), size).alias("shingles"))
+    sets = sets_of(docs, members.select(F.col("id").alias("doc_id")).distinct(), size).withColumnRenamed("doc_id", "id")
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = members.join(nodes.select("id", "signature"), "id").join(sets, "id").select(
         "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),

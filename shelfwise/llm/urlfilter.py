@@ -10,8 +10,7 @@ takes no join, and a cascade takes a few bits for each listed key, however many
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from math import ceil, log, log2, sqrt
+from math import sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -19,21 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.bloom import Bloom, build_filter, passing
+
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 # Most filters of a cascade. From the second on, each halves the mistakes left, so no corpus comes near.
 MAX_FILTERS = 64
 
 
-class Bloom(NamedTuple):
-    bits: np.ndarray  # bytes of 8 bits
-    probes: int
-
-    def contains(self, hashes: np.ndarray) -> np.ndarray:
-        places = positions(hashes, 8 * len(self.bits), self.probes)
-        return (self.bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).all(axis=1)
-
-
 class Cascade(NamedTuple):
     filters: list[Bloom]
 
@@ -47,47 +39,11 @@ class Cascade(NamedTuple):
         return listed
 
 
-def positions(hashes: np.ndarray, n_bits: int, probes: int) -> np.ndarray:
-    """The bits of a filter that stand for 64-bit hashes, a row for each hash."""
-    hashes = hashes.astype(np.int64).view(np.uint64)
-    step = (hashes >> np.uint64(32)) | np.uint64(1)
-    found = (hashes & np.uint64(0xFFFFFFFF))[:, None] + step[:, None] * np.arange(probes, dtype=np.uint64)
-    return (found % np.uint64(n_bits)).astype(np.int64)
-
-
 def key_hash(key: Column, level: int) -> Column:
     """Each filter of a cascade has its own hash, so keys that collide in one differ in the next."""
     return F.xxhash64(F.lit(level), key)
 
 
-def _bloom(keys: DataFrame, n: int, miss: float, level: int) -> Bloom:
-    """A filter over n keys that contains others by a chance of `miss`. Its bytes alone reach the driver."""
-    probes = max(1, round(-log2(miss)))
-    n_bytes = ceil(n * -log(miss) / log(2) ** 2 / 8) + 1
-
-    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.unique(positions(batch.column(0).to_numpy(), 8 * n_bytes, probes))
-            yield pa.record_batch([found >> 3, 1 << (found & 7)], ["place", "bit"])
-
-    hashed = keys.select(key_hash(F.col("key"), level))
-    filled = hashed.mapInArrow(places, "place long, bit long").groupBy("place").agg(F.bit_or("bit").alias("bits"))
-    bits = np.zeros(n_bytes, dtype=np.uint8)
-    for batch in filled.toArrow().to_batches():
-        bits[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
-    return Bloom(bits, probes)
-
-
-def _passing(keys: DataFrame, level: Bloom, k: int) -> DataFrame:
-    shared = keys.sparkSession.sparkContext.broadcast(level)
-
-    @F.arrow_udf("boolean")
-    def passes(hashes: pa.Array) -> pa.Array:
-        return pa.array(shared.value.contains(hashes.to_numpy()))
-
-    return keys.where(passes(key_hash(F.col("key"), k)))
-
-
 def build_cascade(keys: DataFrame) -> Cascade:
     """The cascade for distinct keys (key, listed), exact for all of them.
 
@@ -103,8 +59,9 @@ def build_cascade(keys: DataFrame) -> Cascade:
     while n:
         if len(filters) == MAX_FILTERS:
             raise ValueError("a key is both listed and not listed")
-        filters.append(_bloom(inside, n, miss, len(filters)))
-        wrong = _passing(outside, filters[-1], len(filters) - 1).checkpoint()
+        hashed = key_hash(F.col("key"), len(filters))
+        filters.append(build_filter(inside.select(hashed), n, miss))
+        wrong = passing(outside, hashed, filters[-1]).checkpoint()
         inside, outside, n, miss = wrong, inside, wrong.count(), 0.5
     return Cascade(filters)
 
