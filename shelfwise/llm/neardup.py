@@ -234,8 +234,9 @@ def link_groups(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> D
     """The component of each linked node: (id, component).
 
     First each node is compared with the smallest id of every band it is in, which joins most of a group
-    without comparing all its pairs. Bands whose nodes then still have several components are cut into blocks,
-    and every two blocks are compared in full. Bands with the same nodes are compared once.
+    without comparing all its pairs. In bands whose nodes then still have several components, the nodes outside the
+    largest component are compared with each other and with that component, in blocks. So a large group costs no more
+    than its size for each block of strangers. Bands with the same nodes are compared once.
     """
     members = _bands(nodes.withColumn("component", F.col("id")))
     leaders = members.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
@@ -250,12 +251,19 @@ def link_groups(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> D
         F.bit_xor(F.xxhash64("id")).alias("nodes"),
     )
     mixed = mixed.where("first < last").groupBy("n", "nodes").agg(F.min("band").alias("band"))
-    blocks = F.ceil(F.col("n") / BLOCK)
-    own = F.pmod(F.xxhash64("id"), blocks)
-    members = members.join(mixed, "band").select("band", "id", "component", own.alias("own"), blocks.alias("blocks"))
-    members = members.checkpoint()
+    members = members.join(mixed, "band").select("band", "id", "component", "n").checkpoint()
+    per_component = members.groupBy("band", "n", "component").agg(F.count("*").alias("size"))
+    largest = per_component.groupBy("band", "n").agg(F.max(F.struct("size", "component")).alias("main"))
+    blocks = largest.select(
+        "band", "main.component", F.ceil((F.col("n") - F.col("main.size")) / BLOCK).alias("rest"),
+        F.ceil(F.col("main.size") / BLOCK).alias("main"))
+    blocks = blocks.withColumnRenamed("component", "_main")
+    in_main = F.col("component") == F.col("_main")
+    own = F.when(in_main, F.col("rest") + F.pmod(F.xxhash64("id"), "main")).otherwise(F.pmod(F.xxhash64("id"), "rest"))
+    others = F.sequence(F.lit(0), F.when(in_main, F.col("rest")).otherwise(F.col("rest") + F.col("main")) - 1)
+    members = members.join(blocks, "band").withColumn("own", own)
+    members = members.withColumn("other", F.explode(F.array_remove(others, F.col("own")))).select("band", "id", "component", "own", "other")
     sets = sets_of(docs, members.select(F.col("id").alias("doc_id")).distinct(), size).withColumnRenamed("doc_id", "id")
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = members.join(nodes.select("id", "signature"), "id").join(sets, "id").select(
         "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
         "id", "component", "signature", "shingles",
