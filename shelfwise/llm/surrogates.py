@@ -24,6 +24,11 @@ _NAME_LISTS: dict[str, list[str]] = {}
 for _names_of_kind in GIVEN_NAMES.values():
     _own = sorted(set(_names_of_kind.split()) - set(_NAME_LISTS))
     _NAME_LISTS |= dict.fromkeys(_own, _own)
+# A listed family name is replaced by another one of its script; Russian ones have a form for women, in -а.
+_FAMILY_LISTS: dict[str, list[str]] = {}
+for _kind in (lambda x: x < "Ѐ", lambda x: x > "Ѐ" and x.endswith("а"), lambda x: x > "Ѐ" and not x.endswith("а")):
+    _own = sorted(filter(_kind, FAMILY_NAMES - set(_NAME_LISTS)))
+    _FAMILY_LISTS |= dict.fromkeys(_own, _own)
 _LETTERS = (
     "abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïñòóôõöøùúûüýœ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "0123456789",
 )
@@ -53,6 +58,13 @@ _NUMBERS = {
     )),
 }
 _NUMBER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _NUMBERS.items()))
+# Characters that are exchanged together. No listed name is as long.
+PIECE = 64
+
+# Country codes of one and two digits; all others have three.
+_COUNTRY = re.compile(
+    r"(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:\D?\(0\))?|0|"
+)
 _USER = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _DOMAIN = re.compile(r"(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 
@@ -108,7 +120,12 @@ def _walk(values: list[int], sizes: list[int], key: bytes, use: str, allowed: Ca
 
 
 def _characters(text: str, key: bytes, use: str, allowed: Callable[[str], bool] = lambda _: True) -> str:
-    """Letters and digits exchanged within their alphabet; case, other characters and length stay."""
+    """Letters and digits exchanged within their alphabet; case, other characters and length stay.
+
+    Long texts change piece by piece, so that each piece's number of possible values stays far below the drawn numbers.
+    """
+    if len(text) > PIECE:
+        return "".join(_characters(text[k : k + PIECE], key, f"{use}/{k}") for k in range(0, len(text), PIECE))
     places, values, sizes = [], [], []
     for k, char in enumerate(text):
         alphabet = next((a for a in _LETTERS if char.lower() in a), None)
@@ -160,7 +177,7 @@ def _card(value: str, key: bytes) -> str:
 
 def _phone(value: str, key: bytes) -> str:
     # The country code, or the 0 that stands for it within a country, stays.
-    country = re.match(r"(?:\+|00)\d{1,3}(?=\D)(?:\D?\(0\))?|0|", value)[0]
+    country = _COUNTRY.match(value)[0]
     digits = re.sub(r"\D", "", value[len(country) :])
     return country + _digits_in(value[len(country) :], _characters(digits, key, "phone"))
 
@@ -168,9 +185,9 @@ def _phone(value: str, key: bytes) -> str:
 def _name(value: str, key: bytes) -> str:
     if "-" in value:
         return "-".join(_name(part, key) for part in value.split("-"))
-    names = _NAME_LISTS.get(value)
-    if not names:
-        return _characters(value, key, "family")
+    names = _NAME_LISTS.get(value) or _FAMILY_LISTS.get(value)
+    if not names:  # other names change their letters, but never into a listed name, as that stands for another one
+        return _characters(value, key, "family", lambda other: other not in _NAME_LISTS and other not in _FAMILY_LISTS)
     (other,) = _walk([names.index(value)], [len(names)], key, names[0], lambda _: True)
     return names[other]
 
@@ -191,7 +208,9 @@ def _emails(text: str) -> Iterator[tuple[str, int, int]]:
     at = text.find("@")
     while at >= 0:
         domain = _DOMAIN.match(text, at + 1)
-        user = _USER.search(text, max(0, at - 64), at)  # the longest user name that mail allows
+        reach = 64  # as far as the user name goes; mail allows 64 characters, but texts hold longer ones
+        while (user := _USER.search(text, max(0, at - reach), at)) and 0 < user.start() == at - reach:
+            reach *= 2
         if domain and user:
             yield "email", user.start(), domain.end()
         at = text.find("@", at + 1)
