@@ -29,7 +29,8 @@ def read(spark: SparkSession, tables_dir: str, table: str = "documents") -> Data
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The measures of each document and whether it is good enough to keep."""
     rated = quality.rate_documents(read(spark, tables_dir).select("doc_id", "text"))
-    return rated.drop("text")
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return rated.select(*first, *(c for c in rated.columns if c not in {*first, "text"}))
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
