@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -74,3 +74,72 @@ _CHECK_SQL = [
 
 STATE_KEY_CHECK_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS check_name, CAST(({q}) AS BIGINT) AS violations" for t, c, q in _CHECK_SQL)
+
+
+def spelling_conflicts(skus: DataFrame, listings: DataFrame, links: DataFrame, stock: DataFrame,
+                       fulfillment: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Codes and listing ids that a database ignoring case and trailing spaces would take for one.
+
+    Per group of alike texts: their different spellings and changed_links, the links that such a database would see
+    differently. For SKU codes those are unlinked listings that would find a SKU, for listing ids links that would
+    find their listing. Accents and leading spaces count.
+    """
+    def folded(name: str) -> Column:
+        return F.lower(F.rtrim(name))
+
+    def named(field: str, tables: list[DataFrame], name: str) -> DataFrame:
+        found = [t.select("tenant_id", F.lit(field).alias("field"), F.col(c).alias("text"))
+                 for t, c in ((t, name if name in t.columns else "code") for t in tables)]
+        return reduce(DataFrame.union, found)
+
+    texts = named("sku", [skus, listings, stock, fulfillment], "seller_sku").union(
+        named("item", [listings, links, fulfillment, ledger], "item_id")).where("text is not null").distinct()
+    groups = (texts.groupBy("tenant_id", "field", folded("text").alias("folded"))
+              .agg(F.sort_array(F.collect_set("text")).alias("spellings")).where(F.size("spellings") > 1))
+
+    key = ["tenant_id", "text"]
+    codes = skus.where(F.col("active")).select("tenant_id", F.col("code").alias("text"))
+    free = (listings.where(F.col("seller_sku").isNotNull()).join(links, ["tenant_id", "item_id"], "left_anti")
+            .select("tenant_id", F.col("seller_sku").alias("text")))
+    ids = listings.select("tenant_id", F.col("item_id").alias("text"))
+    changed = []
+    for field, rows, known in (("sku", free, codes), ("item", links.select("tenant_id", F.col("item_id").alias("text")), ids)):
+        alike = known.select("tenant_id", folded("text").alias("folded")).distinct()
+        lost = rows.join(known, key, "left_anti").select("tenant_id", folded("text").alias("folded"))
+        changed.append(lost.join(alike, ["tenant_id", "folded"], "left_semi").withColumn("field", F.lit(field)))
+    counts = changed[0].union(changed[1]).groupBy("tenant_id", "field", "folded").agg(F.count(F.lit(1)).alias("n"))
+    return groups.join(counts, ["tenant_id", "field", "folded"], "left").select(
+        "tenant_id", "field", "folded", "spellings", F.coalesce("n", F.lit(0)).alias("changed_links"))
+
+
+def _named_sql(field: str, *columns: tuple[str, str]) -> str:
+    return " UNION ".join(f"SELECT tenant_id, '{field}' AS field, {c} AS text FROM {t} WHERE {c} IS NOT NULL" for t, c in columns)
+
+
+SPELLING_CONFLICTS_SQL = f"""
+WITH texts AS (
+    {_named_sql('sku', ('skus', 'code'), ('listings', 'seller_sku'), ('warehouse_stock', 'seller_sku'),
+                ('fulfillment_stock', 'seller_sku'))}
+    UNION {_named_sql('item', ('listings', 'item_id'), ('links', 'item_id'), ('fulfillment_stock', 'item_id'),
+                      ('sales_ledger', 'item_id'))}
+),
+changed AS (
+    SELECT c.tenant_id, 'sku' AS field, lower(rtrim(c.seller_sku, ' ')) AS folded FROM listings c
+    WHERE NOT EXISTS (SELECT 1 FROM links l WHERE l.tenant_id = c.tenant_id AND l.item_id = c.item_id)
+      AND NOT EXISTS (SELECT 1 FROM skus s WHERE s.active AND s.tenant_id = c.tenant_id AND s.code = c.seller_sku)
+      AND EXISTS (SELECT 1 FROM skus s WHERE s.active AND s.tenant_id = c.tenant_id
+                  AND lower(rtrim(s.code, ' ')) = lower(rtrim(c.seller_sku, ' ')))
+    UNION ALL
+    SELECT l.tenant_id, 'item', lower(rtrim(l.item_id, ' ')) FROM links l
+    WHERE NOT EXISTS (SELECT 1 FROM listings c WHERE c.tenant_id = l.tenant_id AND c.item_id = l.item_id)
+      AND EXISTS (SELECT 1 FROM listings c WHERE c.tenant_id = l.tenant_id
+                  AND lower(rtrim(c.item_id, ' ')) = lower(rtrim(l.item_id, ' ')))
+)
+SELECT g.tenant_id, g.field, g.folded, g.spellings, COALESCE(n.n, 0) AS changed_links
+FROM (
+    SELECT tenant_id, field, lower(rtrim(text, ' ')) AS folded, list(text ORDER BY text) AS spellings
+    FROM texts GROUP BY 1, 2, 3 HAVING COUNT(*) > 1
+) g
+LEFT JOIN (SELECT tenant_id, field, folded, COUNT(*) AS n FROM changed GROUP BY 1, 2, 3) n
+  ON n.tenant_id = g.tenant_id AND n.field = g.field AND n.folded = g.folded
+"""

@@ -81,6 +81,11 @@ def state_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    t.fulfillment_stock, t.sales_ledger)
 
 
+def spelling_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.spelling_conflicts(t.skus, t.listings, t.links, t.warehouse_stock, t.fulfillment_stock, t.sales_ledger)
+
+
 def plan_listing_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return status.plan_listing_status(_cmds(t), t.tenants, t.skus, t.links).plans

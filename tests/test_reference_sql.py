@@ -18,6 +18,7 @@ CASES = [
     (admin_jobs.tenant_readiness, admin.TENANT_READINESS_SQL),
     (listing_jobs.listing_fetch_gaps, listings.LISTING_FETCH_GAPS_SQL),
     (stock_jobs.closed_store_stock, stock.CLOSED_STORE_STOCK_SQL),
+    (catalog_jobs.spelling_conflicts, quality.SPELLING_CONFLICTS_SQL),
     (catalog_jobs.receipts, status.SETTLED_STATUS_UPDATES_SQL),
     (report_jobs.sku_sales_totals, catalog.SKU_SALES_TOTALS_SQL),
     (report_jobs.active_skus, catalog.ACTIVE_SKUS_SQL),
