@@ -39,8 +39,11 @@ _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]++(?:={1,2}|(?![ \t]+\S)))")
 
 # Compressed data is scanned in chunks of this size, so that it never has to fit in memory. Each shares half of its
-# bytes with the next one: what is encoded in there is whole in one of them, up to half this size.
+# bytes with the next one, or more where base64 or escapes that go on behind its end began earlier.
 CHUNK = 1 << 26
+# Up to the last place where no encoded run can go on: another character, a gap between two words of a line, or a wide
+# blank.
+_BROKEN_OFF = re.compile(rb".*(?:[^A-Za-z0-9+/_%\\\s-]|\S[ \t]+(?=\S)|\s{256})", re.DOTALL)
 _STEP = 1 << 16
 
 
@@ -90,8 +93,11 @@ def _unescaped(layer: Layer, escape: re.Pattern) -> Iterator[Layer]:
 
 
 def _inflated(data: bytes) -> Iterator[bytes]:
-    """What is inside compressed data, as overlapping chunks; nothing if it is not compressed."""
-    chunk, new, at, part, stream = bytearray(), 0, 0, b"", None
+    """What is inside compressed data, as overlapping chunks; nothing if it is not compressed.
+
+    A chunk grows while one encoded run fills it, to twice the size each time, so that the run is read whole in the end.
+    """
+    chunk, size, new, at, part, stream = bytearray(), CHUNK, 0, 0, b"", None
     while True:
         if stream is None or stream.eof:  # several streams may follow each other
             at -= len(stream.unused_data) if stream else 0
@@ -111,9 +117,13 @@ def _inflated(data: bytes) -> Iterator[bytes]:
         part = stream.unconsumed_tail
         chunk += out
         new += len(out)
-        if len(chunk) >= CHUNK:
+        if len(chunk) >= size:
             yield bytes(chunk)
-            del chunk[: CHUNK // 2]
+            broken_off = _BROKEN_OFF.match(chunk)
+            open_from = broken_off.end() if broken_off else 0
+            del broken_off  # else the chunk can't change its size
+            del chunk[: min(len(chunk) // 2, open_from)]
+            size = max(CHUNK, 2 * len(chunk))
             new = 0
     if new:
         yield bytes(chunk)
