@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import commands, imports, links, quality, replay, requests, status
+from shelfwise.operators import commands, groups, imports, links, quality, replay, requests, status
 from shelfwise.session import checkpoint_root
 from shelfwise.sources.tables import Tables
 
@@ -86,6 +86,13 @@ def spelling_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.spelling_conflicts(t.skus, t.listings, t.links, t.warehouse_stock, t.fulfillment_stock, t.sales_ledger)
 
 
+def shared_product_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs that sell the same marketplace products under different codes."""
+    t = Tables(spark, tables_dir)
+    checkpoint_root(spark)
+    return groups.shared_product_groups(t.links, t.listings)
+
+
 def plan_listing_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return status.plan_listing_status(_cmds(t), t.tenants, t.skus, t.links).plans

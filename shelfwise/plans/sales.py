@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import catchup
+from shelfwise.operators import forecast
 from shelfwise.operators import sales as ops
 from shelfwise.plans.clock import run_time
 from shelfwise.sources.tables import Tables
@@ -102,6 +103,11 @@ def daily_item_sales(spark: SparkSession, tables_dir: str, now: dt.datetime | No
     return ops.daily_item_sales(Tables(spark, tables_dir).order_docs, run_time(now))
 
 
+def demand_forecast(spark: SparkSession, tables_dir: str, month: dt.date = dt.date(2026, 12, 1)) -> DataFrame:
+    """Expected units of each listing in a month, beside those of the month before and of the month itself."""
+    return forecast.demand_forecast(daily_item_sales(spark, tables_dir), month)
+
+
 def cancelled_recorded_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ops.cancelled_recorded_orders(t.sales_ledger, t.order_docs)

@@ -2,7 +2,19 @@
 
 import pytest
 
-from shelfwise.operators import admin, catalog, links, listings, quality, reports, requests, sales, status, stock
+from shelfwise.operators import (
+    admin,
+    catalog,
+    groups,
+    links,
+    listings,
+    quality,
+    reports,
+    requests,
+    sales,
+    status,
+    stock,
+)
 from shelfwise.plans import admin as admin_jobs
 from shelfwise.plans import catalog as catalog_jobs
 from shelfwise.plans import listings as listing_jobs
@@ -19,6 +31,7 @@ CASES = [
     (listing_jobs.listing_fetch_gaps, listings.LISTING_FETCH_GAPS_SQL),
     (stock_jobs.closed_store_stock, stock.CLOSED_STORE_STOCK_SQL),
     (catalog_jobs.spelling_conflicts, quality.SPELLING_CONFLICTS_SQL),
+    (catalog_jobs.shared_product_groups, groups.SHARED_PRODUCT_GROUPS_SQL),
     (catalog_jobs.receipts, status.SETTLED_STATUS_UPDATES_SQL),
     (report_jobs.sku_sales_totals, catalog.SKU_SALES_TOTALS_SQL),
     (report_jobs.active_skus, catalog.ACTIVE_SKUS_SQL),
