@@ -201,11 +201,11 @@ def _outcomes(events: DataFrame, uploads: DataFrame, timeline: DataFrame, items:
     applied = timeline.where("kind = 'import_apply'").groupBy("seq").agg(
         F.count_if(~F.col("existed")).alias("inserted"), F.count_if("existed").alias("updated"))
     ignored = events.where("kind = 'import_apply' and early is not null").groupBy("seq").agg(F.count("*").alias("ignored"))
-    accepted = F.col("p.verdict") == "accepted"
+    accepted = F.col("verdict") == "accepted"
     counts = (F.when(accepted, F.coalesce(c, F.lit(0))).alias(c) for c in ("inserted", "updated", "ignored"))
     files = uploads.join(applied, "seq", "left").join(ignored, "seq", "left").select(
         "seq", "tenant_id", "kind", F.when(accepted, "IMPORTED").otherwise("REJECTED").alias("outcome"),
-        F.when(~accepted, F.col("p.verdict")).alias("reason"), none.alias("sku_id"),
+        F.when(~accepted, F.col("verdict")).alias("reason"), none.alias("sku_id"),
         F.lit(None).cast("string").alias("item_id"), none.alias("linked"), *counts)
     settings = stock.select(
         "seq", "tenant_id", F.lit("set_stock").alias("kind"), "outcome", "reason", none.alias("sku_id"),

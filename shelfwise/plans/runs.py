@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.rank import of_tenants
 from shelfwise.operators import catchup, imports, links, listings, replay, reports, requests, sales, stock
+from shelfwise.session import checkpoint_root
 from shelfwise.sources.runs import Run, RunTables
 
 
 def _start(spark: SparkSession, tables_dir: str, runs_dir: str, job: str, now: dt.datetime) -> tuple[RunTables, Run]:
+    checkpoint_root(spark)  # some steps store their results there
     tables = RunTables(spark, tables_dir, runs_dir)
     return tables, Run(tables, job, now)
 

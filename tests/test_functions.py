@@ -2,9 +2,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from plain_uploads import profile_upload, split_records
 from shelfwise.functions.text import iso_timestamp, status_label, strip, truncated_number
 from shelfwise.operators.listings import extract_listing_skus, classify_logistics
-from shelfwise.sources.uploads import profile_upload, split_records
 
 
 def test_strip_removes_unicode_whitespace(spark):
