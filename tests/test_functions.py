@@ -29,6 +29,24 @@ def test_iso_timestamp(spark):
     assert got[3:] == [None] * 5
 
 
+def test_iso_timestamp_at_the_edges(spark):
+    second = dt.datetime(2026, 5, 31, 21, 0, 29)
+    expected = {
+        "2026-05-31T21:00:29.123456789123456789Z": second.replace(microsecond=123456),
+        "2026-05-31T21:00:29.5": second.replace(microsecond=500000),
+        "2026-05-31T21:00:29+18:00": second - dt.timedelta(hours=18),
+        "2026-05-31T21:00:29+18:01": None, "2026-05-31T24:00:00Z": None, "2026-02-29T00:00:00Z": None,
+        "2026-05-31T21:00:29Z\n": None, " 2026-05-31T21:00:29Z": None, "2026-05-31T21:00:29.": None,
+    }
+    df = spark.createDataFrame([(v,) for v in expected], "s string")
+    assert [r[0] for r in df.select(iso_timestamp("s")).collect()] == list(expected.values())
+
+
+def test_dates_are_matched_with_one_pattern(spark):
+    spelled = str(iso_timestamp("s")).lower()
+    assert spelled.count("rlike") == 1 and "regexp" not in spelled
+
+
 def test_status_label(spark):
     df = spark.createDataFrame([("active",), ("under_review",), ("weird",), (None,)], "s string")
     assert [r[0] for r in df.select(status_label("s")).collect()] == ["ativo", "em análise", "weird", None]
