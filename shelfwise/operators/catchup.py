@@ -30,14 +30,20 @@ def _first_run(run_times: Sequence[dt.datetime], lookback_minutes: int) -> Colum
 
     The cutoff is a day before the first run, later the lookback before the previous run. Documents without a readable
     date count as created at the run itself.
+
+    Later cutoffs only rise, so a document that is too old for the run after its landing is too old for all others.
+    Its date is therefore compared twice, however many runs there are.
     """
-    cutoffs = [run_times[0] - dt.timedelta(days=1)]
-    cutoffs += [before - dt.timedelta(minutes=lookback_minutes or 10) for before in run_times[:-1]]
-    seen = [
-        F.when((F.col("landed_at") <= F.lit(run)) & (F.coalesce("created_at", F.lit(run)) >= F.lit(cutoff)), F.lit(run))
-        for run, cutoff in zip(run_times, cutoffs, strict=True)
-    ]
-    return F.coalesce(*seen).cast("timestamp")
+    first, *later = run_times
+    created = F.coalesce("created_at", F.lit(run_times[-1]))
+    seen = F.when((F.col("landed_at") <= F.lit(first)) & (created >= F.lit(first - dt.timedelta(days=1))), F.lit(first))
+    if later:
+        lookback = dt.timedelta(minutes=lookback_minutes or 10)
+        landed = [F.col("landed_at") <= F.lit(run) for run in later]
+        run_at = F.coalesce(*(F.when(x, F.lit(run)) for x, run in zip(landed, later, strict=True)))
+        cutoff = F.coalesce(*(F.when(x, F.lit(run - lookback)) for x, run in zip(landed, run_times, strict=False)))
+        seen = seen.when(created >= cutoff, run_at)
+    return seen.cast("timestamp")
 
 
 def missed_sales(orders: DataFrame, ledger: DataFrame, tenants: DataFrame, links: DataFrame, skus: DataFrame,
@@ -51,8 +57,7 @@ def missed_sales(orders: DataFrame, ledger: DataFrame, tenants: DataFrame, links
     seen = paid.withColumn("run_at", _first_run(run_times, lookback_minutes)).where(F.col("run_at").isNotNull())
     first = first_per(flatten_order_lines(seen, "run_at"), LINE_KEY, ["run_at", "seq", "position"])
     new = first.join(ledger.select(*LINE_KEY), LINE_KEY, "left_anti")
-    attributed = attribute_sales(new, links, skus, listings)
-    lines = allocate_sales(attributed, tenants, stock).join(new.select(*LINE_KEY, "run_at"), LINE_KEY)
+    lines = allocate_sales(attribute_sales(new, links, skus, listings, "run_at"), tenants, stock, "run_at")
 
     key = ["tenant_id", "sku_code", "store_id"]
     demand = lines.where(F.col("outcome") == "DEPLETE").groupBy(*key, "run_at").agg(F.sum("quantity").alias("units"))

@@ -91,15 +91,15 @@ def new_sale_lines(orders: DataFrame, ledger: DataFrame, window: DataFrame, now:
             .select("tenant_id", "order_id", "item_id", "quantity", "seq", "position"))
 
 
-def attribute_sales(lines: DataFrame, links: DataFrame, skus: DataFrame, listings: DataFrame) -> DataFrame:
-    """Lines whose item links to a SKU of the tenant (active or not), with the fulfillment flag."""
+def attribute_sales(lines: DataFrame, links: DataFrame, skus: DataFrame, listings: DataFrame, *also: str) -> DataFrame:
+    """Lines whose item links to a SKU of the tenant (active or not), with the fulfillment flag and the columns `also`."""
     sku = skus.select("tenant_id", "sku_id", F.col("code").alias("sku_code"))
     lk = links.select("tenant_id", "item_id", "sku_id").join(sku, ["tenant_id", "sku_id"])
     ful = listings.select("tenant_id", "item_id", F.col("is_fulfillment").alias("_ful"))
     return (lines.join(lk, ["tenant_id", "item_id"])
             .join(ful, ["tenant_id", "item_id"], "left")
             .select("tenant_id", "order_id", "item_id", "quantity", "sku_id", "sku_code",
-                    F.coalesce("_ful", F.lit(False)).alias("is_fulfillment")))
+                    F.coalesce("_ful", F.lit(False)).alias("is_fulfillment"), *also))
 
 
 def pending_sale_lines(lines: DataFrame, attributed: DataFrame) -> DataFrame:
@@ -119,8 +119,8 @@ def stock_mode(tenants: DataFrame) -> DataFrame:
     return tenants.select("tenant_id", F.coalesce("multi_warehouse", F.lit(False)).alias("multi_warehouse"))
 
 
-def allocate_sales(attributed: DataFrame, tenants: DataFrame, stock: DataFrame) -> DataFrame:
-    """Warehouse each attributed line draws from, or why none.
+def allocate_sales(attributed: DataFrame, tenants: DataFrame, stock: DataFrame, *also: str) -> DataFrame:
+    """Warehouse each attributed line draws from, or why none, with the columns `also`.
 
     Not multi-warehouse: ``CENTRAL``; fulfillment line: ``FULFILLMENT``;
     otherwise the SKU's smallest store id (whatever its status or quantity):
@@ -132,9 +132,9 @@ def allocate_sales(attributed: DataFrame, tenants: DataFrame, stock: DataFrame)
     outcome = (F.when(~multi, "CENTRAL").when(F.col("is_fulfillment"), "FULFILLMENT")
                .when(F.col("first_store").isNotNull(), "DEPLETE").otherwise("NO_WAREHOUSE"))
     return (r.select("tenant_id", "order_id", "item_id", "quantity", "sku_code", multi.alias("multi_warehouse"),
-                     "first_store", outcome.alias("outcome"))
+                     "first_store", outcome.alias("outcome"), *also)
             .select("tenant_id", "order_id", "item_id", "quantity", "sku_code", "multi_warehouse",
-                    F.when(F.col("outcome") == "DEPLETE", F.col("first_store")).alias("store_id"), "outcome"))
+                    F.when(F.col("outcome") == "DEPLETE", F.col("first_store")).alias("store_id"), "outcome", *also))
 
 
 def deplete_by_store(stock: DataFrame, demand: DataFrame, now: dt.datetime) -> DataFrame:

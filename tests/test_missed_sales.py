@@ -37,3 +37,27 @@ def test_one_pass_equals_single_runs(spark, sf0001):
     assert any(r[-1] == 0 for r in found) and any(r[-1] for r in found)
     assert sorted(found, key=str) == sorted(expected, key=str)
     assert sorted(map(str, got.stock.collect())) == sorted(map(str, stock.select(*got.stock.columns).collect()))
+
+
+def test_first_run_that_sees_a_document(spark):
+    hours = range(-60, 130, 3)
+    times = [(DAY + dt.timedelta(hours=landed), DAY + dt.timedelta(hours=created) if created < 120 else None)
+             for landed in hours for created in hours if created <= landed or created > 120]
+    docs = spark.createDataFrame(times, "landed_at timestamp, created_at timestamp")
+    for lookback in (120, 60 * 24 * 3):
+        cutoffs = [RUNS[0] - dt.timedelta(days=1), *(run - dt.timedelta(minutes=lookback) for run in RUNS[:-1])]
+        expected = [next((run.replace(tzinfo=None) for run, cutoff in zip(RUNS, cutoffs, strict=True)
+                          if landed <= run and (created is None or created >= cutoff)), None) for landed, created in times]
+        assert [r[0] for r in docs.select(catchup._first_run(RUNS, lookback)).collect()] == expected
+        assert {run.replace(tzinfo=None) for run in RUNS} < set(expected)
+
+
+def test_more_runs_do_not_read_dates_more_often(spark, sf0001, capsys):
+    t = Tables(spark, sf0001)
+    reads = []
+    for n in (2, 40):
+        days = [DAY + dt.timedelta(days=k) for k in range(n)]
+        catchup.missed_sales(t.order_docs, t.sales_ledger, t.tenants, t.links, t.skus, t.listings, t.warehouse_stock,
+                             days).lines.explain()
+        reads.append(capsys.readouterr().out.count("date_created"))
+    assert reads[0] == reads[1] > 0
