@@ -85,17 +85,15 @@ class SaleLineStream:
         waiting = read_state(self.spark, self.folder, "pending", batch_id,
                              self.spark.createDataFrame([], PENDING_DDL))
         landed = sales.flatten_order_lines(batch.where(F.col("status") == "paid"))
-        lines = sales.first_lines(landed.unionByName(waiting))
-        keys = lines.select(*sales.LINE_KEY)
         earlier = read_batches(self.spark, self.folder, "recorded", RECORDED_DDL).where(F.col("batch_id") < batch_id)
-        known = (t.sales_ledger.select(*sales.LINE_KEY).unionByName(earlier.select(*sales.LINE_KEY))
-                 .join(keys, sales.LINE_KEY, "left_semi"))
-        new = lines.join(known, sales.LINE_KEY, "left_anti")
-        attributed = sales.attribute_sales(new, t.links, t.skus, t.listings)
+        known = t.sales_ledger.select(*sales.LINE_KEY).unionByName(earlier.select(*sales.LINE_KEY))
+        lines = sales.first_lines(landed.unionByName(waiting)).join(known, sales.LINE_KEY, "left_anti")
+        lines.write.mode("overwrite").parquet(batch_path(self.folder, "new_lines", batch_id))
+        new = self.spark.read.schema(PENDING_DDL).parquet(batch_path(self.folder, "new_lines", batch_id))
+        attributed = sales.attribute_sales(new, t.links, t.skus, t.listings, "seq")
         stock = read_state(self.spark, self.folder, "warehouse_stock", batch_id,
                            t.warehouse_stock.select(*WAREHOUSE_STOCK_COLUMNS))
-        allocated = sales.allocate_sales(attributed, t.tenants, stock)
-        recorded = (allocated.join(new.select(*sales.LINE_KEY, "seq"), sales.LINE_KEY)
+        recorded = (sales.allocate_sales(attributed, t.tenants, stock, "seq")
                     .select("tenant_id", "order_id", "item_id", "quantity", "sku_code", "seq", "outcome", "store_id"))
         recorded.write.mode("overwrite").parquet(batch_path(self.folder, "recorded", batch_id))
         done = self.spark.read.parquet(batch_path(self.folder, "recorded", batch_id))

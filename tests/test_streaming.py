@@ -131,3 +131,17 @@ def test_fold_applies_documents_in_order(spark):
     new_stock, log = fold_remote_documents(stock, docs)
     assert _rows(log, ["seq", "position", "remote_quantity", "local_quantity"]) == [(1, 0, 7, 5), (1, 1, 9, 5)]
     assert dict(_rows(new_stock, ["seller_sku", "quantity"])) == {"A": 9, "B": None}
+
+
+def test_a_batch_reads_each_document_once(spark, sf0001):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(status):
+        read.add(1)
+        return status
+
+    job = SaleLineStream(spark, sf0001)
+    orders = job.t.order_docs
+    job._apply(orders.withColumn("status", counted.asNondeterministic()("status")), 0)
+    assert read.value == orders.count() and not job.recorded().isEmpty()
