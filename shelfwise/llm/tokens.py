@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with a cache of chunks that repeat."""
+"""Token ids of whole texts, with a cache of parts that repeat."""
 
 from __future__ import annotations
 
@@ -7,102 +7,71 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-# A single space between two other characters starts a new token in every tokenizer used here, so the parts
-# of a text between such spaces can be encoded apart. Words repeat, and a lookup is far cheaper than encoding.
-_SPLIT = re.compile(r" (?=\S)")
+# A single space between two other characters starts a new token in every tokenizer used here.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_UNSAFE = re.compile(r"\s ")
 
-# Chunks of words, each with marks behind it, one on a line. A token never holds both letters and marks.
-_MARKS = ".,!?;:\n"
-_SIMPLE = re.compile(r" ?[^\W\d_]+[.,!?;:]*(?:\n[^\W\d_]+[.,!?;:]*)*")
-_PARTS = re.compile(r" ?[^\W\d_]+|[.,!?;:]+|\n")
+# So does white space after other characters, and a token never holds both letters and marks. The parts of a text
+# can therefore be encoded apart. Parts repeat, and a lookup is far cheaper than encoding. They are Latin words,
+# marks, line breaks before either, and whatever else stands between white space. Apostrophes and "<" are no
+# marks here, as they can start a contraction or a special token. Tokenizers take U+001C to U+001F for marks, and
+# Python for white space. All of these letters are still among them when lower-cased.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ſȘ-ț"
+_MARKS = r".,!?;:*#$%&|()\[\]{}\"/=+>@~^_\-"
+_SPACE = r"[^\S\x1c-\x1f]"
+_PARTS = re.compile(
+    rf" ?[{_LETTERS}]++(?![^{_MARKS} \n])| ?[{_MARKS}]++(?![^{_LETTERS} \n])|\n(?=[{_LETTERS}{_MARKS}])"
+    rf"|{_SPACE}*+[\S\x1c-\x1f]++|{_SPACE}++"
+)
+_WORD = re.compile(rf" ?[{_LETTERS}]+")
 
 # Byte-level vocabularies name each byte by a character: itself if it prints, else the next from U+0100 on.
 _UNNAMED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 _BYTE_NAMES = {b: 256 + k for k, b in enumerate(_UNNAMED)}
 
-# Characters of a text that are cut into chunks at a time.
+# Characters of a text that are cut into parts at a time.
 SEGMENT = 1 << 20
 
 
-class Encoder:
+class Encoder(dict):
     """Encodes texts with a `tokenizers` file; ids come as little-endian unsigned 32-bit integers.
 
-    `max_cached` bounds the memory of the chunk cache, which is emptied when full.
+    As a dictionary it holds the ids of the parts met so far, and works out those of others when they are looked
+    up. `max_cached` bounds its memory: it is emptied when full.
     """
 
     def __init__(self, path: str, max_cached: int = 1_000_000):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.max_cached = max_cached
-        self.cached: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
         self.lowers = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
         self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
 
-    def _word(self, word: str) -> bytes | None:
-        """The ids of Latin letters after at most one space, straight from the vocabulary; None for other text."""
+    def __missing__(self, part: str) -> bytes:
+        if _WORD.fullmatch(part):
+            ids = self._word(part)
+        else:
+            encoded = self.tokenizer.encode_batch_fast([part], add_special_tokens=False)
+            ids = array("I", encoded[0].ids).tobytes()
+        self[part] = ids
+        return ids
+
+    def _word(self, word: str) -> bytes:
+        """The ids of Latin letters after at most one space, straight from the vocabulary."""
+        usual = word.lower() if self.lowers else word
+        if not self.space and usual[0] != " ":
+            usual = " " + usual
+        if usual != word:
+            return self[usual]
         letters = word.removeprefix(" ")
-        if self.lowers:
-            letters = letters.lower()
-        if not letters.isalpha() or max(letters) >= "\u0250":
-            return None
         if not letters.isascii():
             letters = letters.encode().decode("latin-1").translate(_BYTE_NAMES)
         named = self.space + letters if word[0] == " " else letters
         return array("I", [t.id for t in self.tokenizer.model.tokenize(named)]).tobytes()
 
-    def _simple(self, chunk: str) -> bytes | None:
-        """The ids of words with marks behind them, put together from those of the words and marks."""
-        if not _SIMPLE.fullmatch(chunk):
-            return None
-        out = []
-        for part in _PARTS.findall(chunk):
-            ids = self.parts.get(part)
-            if ids is None:
-                ids = self._ids([part])[0] if part[0] in _MARKS else self._word(part)
-                if ids is None:
-                    return None
-                self.parts[part] = ids
-            out.append(ids)
-        return b"".join(out)
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in encoded]
-
-    def _learn(self, chunks: list[str]) -> None:
-        rest = []
-        for chunk in chunks:
-            ids = self._simple(chunk)
-            if ids is None:
-                rest.append(chunk)
-            else:
-                self.cached[chunk] = ids
-        self.cached.update(zip(rest, self._ids(rest), strict=True))
-
-    def _chunks(self, text: str) -> list[str]:
-        if not _UNSAFE.search(text):
-            first, *rest = text.split(" ")
-            if rest and not rest[-1]:  # a trailing space stays with the word before it
-                rest.pop()
-                if rest:
-                    rest[-1] += " "
-                else:
-                    first += " "
-            return [first, *(" " + x for x in rest)]
-        chunks, start = [], 0
-        for found in _SPLIT.finditer(text):
-            at = found.start()
-            if at and not text[at - 1].isspace():
-                chunks.append(text[start:at])
-                start = at
-        return [*chunks, text[start:]]
-
     def _segments(self, text: str) -> Iterator[str]:
-        """Parts of a long text that end where a chunk ends, so that memory stays bounded."""
+        """Parts of a long text that end where a token ends, so that memory stays bounded."""
         start = 0
         while len(text) - start > SEGMENT:
             cut = next((m.start() for m in _CUT.finditer(text, start + SEGMENT)), len(text))
@@ -114,14 +83,9 @@ class Encoder:
         """The ids of a text, as bytes; none for NULL and empty texts."""
         out = []
         for segment in self._segments(text or ""):
-            chunks = self._chunks(segment)
-            if new := list(set(chunks).difference(self.cached)):
-                if len(self.cached) > self.max_cached:
-                    self.cached.clear()
-                    self.parts.clear()
-                    new = list(set(chunks))
-                self._learn(new)
-            out.append(b"".join(map(self.cached.__getitem__, chunks)))
+            if len(self) > self.max_cached:
+                self.clear()
+            out.append(b"".join(map(self.__getitem__, _PARTS.findall(segment))))
         return b"".join(out)
 
 
