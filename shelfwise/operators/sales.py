cancelled_recorded_orders: drop orders without a cancellation before shuffling

Symptom: The query shuffled the whole ledger and a row for nearly every order, more than it read, for few result lines.
Evidence: On 0.07 GB it wrote and read 81 MB of shuffle; 2.0 million order rows and 1.8 million ledger lines were moved to find 13,760 lines.
Fix: Orders with a cancelled document are marked in a bitmap of at most 11 MB, and a broadcast semi join with it drops most other documents and ledger lines before the shuffle. This reads the order documents' ids and statuses once more.
Effect: at 1 GB of input CPU 273 -> 190 s, shuffle 0.87 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.41 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 336 -> 80 MB; at 6 GB of input CPU 888 -> 711 s, shuffle 5.22 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 2.44 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 301 -> 196 s, shuffle 0.86 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.41 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 336 -> 80 MB.

@@ -229,10 +229,41 @@ def latest_documents(orders: DataFrame) -> DataFrame:
             .agg(F.max_by("status", "seq").alias("status"), F.max("seq").alias("latest_seq")))
 
 
+WORD_BITS = 18  # of a hash, to number the words that hold the marks
+
+
+def order_mark(order_id: str) -> tuple[Column, Column]:
+    """Where an order is marked, by its hash: the number of a word and a bit of it (0 to 63)."""
+    hashed = F.xxhash64("tenant_id", order_id)
+    return F.shiftrightunsigned(hashed, 64 - WORD_BITS), hashed.bitwiseAND(F.lit(63)).cast("int")
+
+
+def order_marks(orders: DataFrame) -> DataFrame:
+    """The marks of the documents' orders (word, bits): at most 2^18 rows or 11 MB, however many orders there are."""
+    word, bit = order_mark("id")
+    return (orders.select(word.alias("word"), bit.alias("bit"))
+            .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")))
+
+
+def of_marked_orders(rows: DataFrame, order_id: str, marks: DataFrame) -> DataFrame:
+    """All rows of marked orders, and those of others that happen to share a mark.
+
+    Drops rows without a match before a join or grouping shuffles them: about 90% of them when 1.6 million orders are
+    marked, 40% when 15 million are.
+    """
+    word, bit = order_mark(order_id)
+    marked = (word == F.col("word")) & (F.getbit("bits", bit) == 1)
+    return rows.join(F.broadcast(marks), marked, "left_semi")
+
+
 def cancelled_recorded_orders(ledger: DataFrame, orders: DataFrame) -> DataFrame:
-    """Ledger lines whose order's latest document is cancelled."""
-    cancelled = latest_documents(orders).where(F.col("status") == "cancelled")
-    return (ledger.join(cancelled, ["tenant_id", "order_id"])
+    """Ledger lines whose order's latest document is cancelled.
+
+    Such an order has a cancelled document, so most rows of other orders are dropped before they are shuffled.
+    """
+    marks = order_marks(orders.where(F.col("status") == "cancelled"))
+    cancelled = latest_documents(of_marked_orders(orders, "id", marks)).where(F.col("status") == "cancelled")
+    return (of_marked_orders(ledger, "order_id", marks).join(cancelled, ["tenant_id", "order_id"])
             .select("tenant_id", "order_id", "item_id", "quantity", "latest_seq"))
 
 
